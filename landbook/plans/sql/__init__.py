@@ -20,8 +20,15 @@ def basic_report() -> str:
     return load("basic_nodes") + load("basic_report_tail")
 
 
+def legal_report() -> str:
+    """Legal report over the whole cadastre."""
+    return load("legal_nodes") + load("legal_report_tail")
+
+
 def statement(name: str) -> str:
     """The full reference statement of a query."""
     if name == "basic_report":
         return basic_report()
+    if name == "legal_report":
+        return legal_report()
     return load(name)

@@ -122,36 +122,42 @@ def parcel_nodes(c: Cadastre, spec: TreeSpec, parcels: DataFrame | None) -> Data
                     nesting.node("t_id", spec.parcel(c)).alias("n"))
 
 
-def plot_tree(c: Cadastre, spec: TreeSpec, lookups: DataFrame | None = None) -> DataFrame:
-    """(request_id, id, node) with one typed plot node per request and plot.
-
-    Without lookups: one row per plot, ``request_id`` = plot id, and every
-    parcel with a plot-only link to it.  With lookups: one row per request and
-    selected plot that exists; under it only the request's selected parcels.
+def plot_roots(c: Cadastre, nodes_for: Callable[[DataFrame | None], DataFrame], lookups: DataFrame | None = None,
+               text: bool = False) -> DataFrame:
+    """Plot rows with their ``lc_predio`` list and a ``request_id``.
+
+    ``nodes_for(parcels)`` returns ``(parcel_id, n)`` parcel nodes (with
+    ``n_id`` too for text nodes) for a set of parcel ids, or for all parcels
+    when given ``None``.  Without lookups: one row per plot, ``request_id`` =
+    plot id, and every parcel with a plot-only link to it.  With lookups: one
+    row per request and selected plot that exists; under it only the
+    request's selected parcels that have a plot-only link to it.
     """
     plots = c["lc_terreno"]
     links = plot_parcel_links(c)
     if lookups is None:
-        nodes = parcel_nodes(c, spec, None)
-        per_plot = (links.join(nodes, "parcel_id").select("plot_id", "n"))
-        lists = nesting.nest(per_plot, "plot_id", "n", "lc_predio")
+        nodes = nodes_for(None)
+        per_plot = links.join(nodes, "parcel_id").drop("parcel_id", "link_id")
+        lists = nesting.nest(per_plot, "plot_id", "n", "lc_predio", text=text)
         roots = plots.withColumn("request_id", F.col("t_id"))
-        roots = nesting.attach(roots, lists, "t_id", "lc_predio", child_keys="plot_id")
-        owners = None
-    else:
-        chosen = selected_parcels(c, lookups)
-        nodes = parcel_nodes(c, spec, chosen.select("parcel_id").distinct())
-        per_plot = (links.join(chosen, "parcel_id")
-                    .join(nodes, "parcel_id")
-                    .select("request_id", "plot_id", "n"))
-        lists = nesting.nest(per_plot, ["request_id", "plot_id"], "n", "lc_predio")
-        roots = (selected_plots(c, lookups)
-                 .join(plots, F.col("plot_id") == F.col("t_id"))
-                 .drop("plot_id"))
-        roots = nesting.attach(roots, lists, ["request_id", "t_id"], "lc_predio",
-                               child_keys=["request_id", "plot_id"])
-        owners = _owners(roots, "t_id").distinct()
+        return nesting.attach(roots, lists, "t_id", "lc_predio", child_keys="plot_id", text=text)
+    chosen = selected_parcels(c, lookups)
+    nodes = nodes_for(chosen.select("parcel_id").distinct())
+    per_plot = (links.join(chosen, "parcel_id").join(nodes, "parcel_id")
+                .drop("parcel_id", "link_id"))
+    lists = nesting.nest(per_plot, ["request_id", "plot_id"], "n", "lc_predio", text=text)
+    roots = (selected_plots(c, lookups)
+             .join(plots, F.col("plot_id") == F.col("t_id"))
+             .drop("plot_id"))
+    return nesting.attach(roots, lists, ["request_id", "t_id"], "lc_predio",
+                          child_keys=["request_id", "plot_id"], text=text)
+
+
+def plot_tree(c: Cadastre, spec: TreeSpec, lookups: DataFrame | None = None) -> DataFrame:
+    """(request_id, id, node) with one typed plot node per request and plot."""
+    roots = plot_roots(c, lambda parcels: parcel_nodes(c, spec, parcels), lookups)
     if spec.addresses:
+        owners = None if lookups is None else _owners(roots, "t_id").distinct()
         roots = nesting.attach(roots, addresses_by_owner(c, "plot", owners), "t_id",
                                "extdireccion", child_keys="owner_id")
     roots = _attach_lists(roots, c, spec.plot_lists, "t_id")
