@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landbook.operators import selection, spatial, structures
-from landbook.plans import reports
+from landbook.operators import selection, spatial, structures, tenure
+from landbook.plans import legal, reports
 from landbook.sources.cadastre import Cadastre
 
 
@@ -41,6 +41,11 @@ def physical_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.physical_report(_cadastre(spark, folder))
 
 
+def legal_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Legal report document for every plot."""
+    return legal.legal_report(_cadastre(spark, folder))
+
+
 # -- flat building blocks -----------------------------------------------------
 
 def address_line(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,3 +100,58 @@ def point_coordinates(spark: SparkSession, folder: str) -> DataFrame:
 
 def plot_geometry_area(spark: SparkSession, folder: str) -> DataFrame:
     return spatial.plot_geometry_area(_cadastre(spark, folder))
+
+
+# -- tenure ---------------------------------------------------------------------
+
+def tenure_of_parcels(spark: SparkSession, folder: str) -> DataFrame:
+    return tenure.tenure_of_parcels(_cadastre(spark, folder))
+
+
+def expand_group_members(spark: SparkSession, folder: str) -> DataFrame:
+    return tenure.expand_group_members(_cadastre(spark, folder))
+
+
+def member_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return tenure.member_shares(_cadastre(spark, folder))
+
+
+def share_percent(spark: SparkSession, folder: str) -> DataFrame:
+    return tenure.share_percent_table(_cadastre(spark, folder))
+
+
+def party_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return tenure.party_profile(_cadastre(spark, folder))
+
+
+def party_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    return tenure.party_contacts(_cadastre(spark, folder))
+
+
+def tenure_parties(spark: SparkSession, folder: str) -> DataFrame:
+    return tenure.tenure_parties(_cadastre(spark, folder))
+
+
+def group_members(spark: SparkSession, folder: str) -> DataFrame:
+    return tenure.group_members(_cadastre(spark, folder))
+
+
+def tenure_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return tenure.tenure_groups(_cadastre(spark, folder))
+
+
+def tenure_holder_choice(spark: SparkSession, folder: str) -> DataFrame:
+    return tenure.tenure_holder_choice(_cadastre(spark, folder))
+
+
+def parcel_rights(spark: SparkSession, folder: str) -> DataFrame:
+    return tenure.parcel_records(_cadastre(spark, folder), "right")
+
+
+def parcel_restrictions(spark: SparkSession, folder: str) -> DataFrame:
+    return tenure.parcel_records(_cadastre(spark, folder), "restriction")
+
+
+def node_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Party nodes rendered as JSON text."""
+    return tenure.party_nodes(_cadastre(spark, folder))
