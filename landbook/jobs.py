@@ -8,11 +8,17 @@ them as keyword arguments on top of ``(spark, folder)``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from landbook.operators import selection, spatial, structures, tenure
-from landbook.plans import legal, reports
+from landbook.operators import integrity, selection, spatial, structures, tenure
+from landbook.plans import exports, legal, reports
+from landbook.session import checkpoint_dir
+from landbook.sources import load
 from landbook.sources.cadastre import Cadastre
+from landbook.sources.schemas import FOREIGN_KEYS
 
 
 def _cadastre(spark: SparkSession, folder: str) -> Cadastre:
@@ -155,3 +161,50 @@ def parcel_restrictions(spark: SparkSession, folder: str) -> DataFrame:
 def node_json(spark: SparkSession, folder: str) -> DataFrame:
     """Party nodes rendered as JSON text."""
     return tenure.party_nodes(_cadastre(spark, folder))
+
+
+# -- integrity, loading and export ---------------------------------------------------
+
+def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-null and dangling reference counts per foreign-key column."""
+    c = _cadastre(spark, folder)
+    return integrity.foreign_key_audit({n: c[n] for n in c.names}, FOREIGN_KEYS)
+
+
+def _work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's output under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/landbook-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def load_cadastre(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the export into typed tables and a quarantine; per-table counts."""
+    return load.load_cadastre(spark, folder, out or _work_folder(spark, "load"))
+
+
+# Reports of the whole-cadastre export, by output folder name.
+EXPORT_REPORTS = {
+    "basic": reports.basic_report,
+    "economic": reports.economic_report,
+    "legal": legal.legal_report,
+    "record_card": reports.record_card_report,
+}
+
+
+def cadastre_document_export(spark: SparkSession, folder: str, out: str | None = None,
+                             batches: int = 4) -> DataFrame:
+    """Write the basic, economic, legal and record-card documents of every plot,
+    one folder per report, and return (report, id, document) as written."""
+    c = _cadastre(spark, folder)
+    path = out or _work_folder(spark, "export")
+    exports.export_cadastre(c, EXPORT_REPORTS, path, batches)
+    frames = []
+    for name in EXPORT_REPORTS:
+        docs = exports.read_documents(spark, f"{path}/{name}")
+        frames.append(docs.select(
+            F.lit(name).alias("report"),
+            F.get_json_object("value", "$.id").cast("long").alias("id"),
+            F.col("value").alias("document")))
+    result = frames[0]
+    for f in frames[1:]:
+        result = result.unionByName(f)
+    return result

@@ -25,10 +25,20 @@ def legal_report() -> str:
     return load("legal_nodes") + load("legal_report_tail")
 
 
+def cadastre_document_export() -> str:
+    """Basic, economic, legal and record-card documents of every plot."""
+    parts = [("basic", basic_report()), ("economic", load("economic_report")),
+             ("legal", legal_report()), ("record_card", load("record_card_report"))]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report, id, document FROM ({text})" for name, text in parts)
+
+
 def statement(name: str) -> str:
     """The full reference statement of a query."""
     if name == "basic_report":
         return basic_report()
     if name == "legal_report":
         return legal_report()
+    if name == "cadastre_document_export":
+        return cadastre_document_export()
     return load(name)

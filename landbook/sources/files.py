@@ -39,3 +39,9 @@ def committed_attempt(spark: SparkSession, path: str) -> str | None:
         if exists(spark, attempt + "/_SUCCESS"):
             return attempt
     return None
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (fails if it already exists)."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, False).close()
