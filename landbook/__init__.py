@@ -17,7 +17,8 @@ Layout:
   nodes, tenure (rights, restrictions, parties, groups), spatial joins and the
   cascading delete.
 * ``plans``     - the reports and exports composed from the operators.
-* ``streaming`` - incremental report refresh over newly arriving records.
+* ``streaming`` - reserved; the model's reports are batch statements over
+  stored tables and have no streaming form.
 """
 
 from landbook.sources.cadastre import Cadastre

@@ -1,0 +1 @@
+"""Column expressions: folio, address line, coordinate text, shares and JSON."""

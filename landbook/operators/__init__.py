@@ -1,0 +1 @@
+"""DataFrame operators: selection, nesting, structures, tenure, spatial, cascade."""

@@ -1,0 +1 @@
+"""Reports, report trees and exports composed from the operators."""

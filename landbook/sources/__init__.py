@@ -1,0 +1 @@
+"""Declared schemas, the Cadastre handle, loading and file helpers."""

@@ -1,0 +1,6 @@
+"""Streaming surface of the library: none.
+
+Every report is one statement over stored tables; there are no event times,
+windows or late data in the cadastral model, so no Structured Streaming job is
+provided.  Resumable batch writers live in ``landbook.plans.exports``.
+"""
