@@ -29,9 +29,11 @@ class Cadastre:
     """
 
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame],
-                 units: Mapping[tuple[str, str], str] | None = None):
+                 units: Mapping[tuple[str, str], str] | None = None,
+                 paths: Mapping[str, tuple[str, str, bool]] | None = None):
         self.spark = spark
         self._tables = dict(tables)
+        self._paths = dict(paths or {})
         self.units = dict(units or {})
 
     # -- construction -------------------------------------------------------
@@ -40,39 +42,40 @@ class Cadastre:
              fmt: str = "parquet", check: bool = True) -> "Cadastre":
         """Read the tables stored as ``<folder>/<table>.<fmt>``.
 
-        With ``check`` the stored schema of each table is compared with the
-        declared one (a metadata-only read) and a mismatch raises
-        ``SchemaMismatch``.  The optional column metadata table is read when
+        Tables are opened on first use.  With ``check`` the stored schema of
+        a table is then compared with the declared one (a metadata-only read)
+        and a mismatch raises ``SchemaMismatch``.  The optional column metadata table is read when
         present and collected: it has one row per model column, so its size is
         bounded by the schema, not by the data.
         """
         names = list(tables) if tables is not None else list(TABLES)
-        frames = {}
-        for name in names:
-            path = f"{folder.rstrip('/')}/{name}.{fmt}"
-            frames[name] = read_table(spark, path, name, fmt=fmt, check=check)
+        paths = {name: (f"{folder.rstrip('/')}/{name}.{fmt}", fmt, check) for name in names}
         units = {}
         props_path = f"{folder.rstrip('/')}/{COLUMN_PROPS}.{fmt}"
         if _exists(spark, props_path):
             props = spark.read.schema(COLUMN_PROPS_SCHEMA).format(fmt).load(props_path)
             units = column_units_map(props)
-        return cls(spark, frames, units)
+        return cls(spark, {}, units, paths)
 
     # -- access ---------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
-        try:
-            return self._tables[name]
-        except KeyError:
-            raise KeyError(f"table {name!r} is not loaded") from None
+        """The table's DataFrame; a table given by path is read (and its
+        schema checked) on first use, so a report touches only its tables."""
+        if name not in self._tables:
+            if name not in self._paths:
+                raise KeyError(f"table {name!r} is not loaded")
+            path, fmt, check = self._paths[name]
+            self._tables[name] = read_table(self.spark, path, name, fmt=fmt, check=check)
+        return self._tables[name]
 
     __getitem__ = table
 
     def has(self, name: str) -> bool:
-        return name in self._tables
+        return name in self._tables or name in self._paths
 
     @property
     def names(self) -> list[str]:
-        return list(self._tables)
+        return list(dict.fromkeys([*self._paths, *self._tables]))
 
     def label(self, text: str, table: str, column: str) -> str:
         """``text`` with the column's unit appended as `` [unit]``, if any."""
@@ -83,7 +86,7 @@ class Cadastre:
         """A copy with some tables replaced, e.g. by a filtered version."""
         merged = dict(self._tables)
         merged.update(frames)
-        return Cadastre(self.spark, merged, self.units)
+        return Cadastre(self.spark, merged, self.units, self._paths)
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
