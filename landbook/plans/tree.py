@@ -60,9 +60,15 @@ def _owners(df: DataFrame, col: str) -> DataFrame:
 
 
 def _attach_lists(df: DataFrame, c: Cadastre, lists, key: str) -> DataFrame:
-    """Attach extra (owner_id, <name>) lists, e.g. survey points per plot."""
+    """Attach extra (owner_id, <list>) lists, e.g. survey points per plot.
+
+    A builder returns the lists with the owner key first and the list second;
+    the list column is renamed to the attribute name.
+    """
     for name, build in lists.items():
-        df = nesting.attach(df, build(c), key, name, child_keys="owner_id")
+        built = build(c)
+        built = built.toDF("owner_id", name)
+        df = nesting.attach(df, built, key, name, child_keys="owner_id")
     return df
 
 

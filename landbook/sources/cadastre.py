@@ -13,7 +13,13 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landbook.sources.schemas import COLUMN_PROPS, COLUMN_PROPS_SCHEMA, TABLES, compatible
+from landbook.sources.schemas import (
+    COLUMN_PROPS,
+    COLUMN_PROPS_SCHEMA,
+    OPTIONAL_TABLES,
+    TABLES,
+    compatible,
+)
 
 
 class SchemaMismatch(ValueError):
@@ -50,6 +56,11 @@ class Cadastre:
         """
         names = list(tables) if tables is not None else list(TABLES)
         paths = {name: (f"{folder.rstrip('/')}/{name}.{fmt}", fmt, check) for name in names}
+        if tables is None:
+            for name in OPTIONAL_TABLES:
+                path = f"{folder.rstrip('/')}/{name}.{fmt}"
+                if _exists(spark, path):
+                    paths[name] = (path, fmt, check)
         units = {}
         props_path = f"{folder.rstrip('/')}/{COLUMN_PROPS}.{fmt}"
         if _exists(spark, props_path):
@@ -91,7 +102,7 @@ class Cadastre:
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
                check: bool = True) -> DataFrame:
-    declared = TABLES[name]
+    declared = TABLES.get(name) or OPTIONAL_TABLES[name]
     if check:
         stored = spark.read.format(fmt).load(path).schema
         problems = []

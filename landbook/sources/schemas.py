@@ -95,6 +95,16 @@ TABLES: dict[str, StructType] = {
         ("geometria", POINT), ("comienzo_vida_util_version", TS)),
 }
 
+# Boundary tables: not part of every export.  When their files are present the
+# physical report lists each plot's outer and inner boundaries and their points.
+OPTIONAL_TABLES: dict[str, StructType] = {
+    "lc_lindero": _schema(("t_id", L), ("longitud", MONEY)),
+    "col_masccl": _schema(("t_id", L), ("ccl_mas", L), ("ue_mas_lc_terreno", L)),
+    "col_menosccl": _schema(("t_id", L), ("ccl_menos", L), ("ue_menos_lc_terreno", L)),
+    "col_puntoccl": _schema(("t_id", L), ("ccl", L), ("punto_lc_puntolindero", L)),
+    "lc_puntolindero": _schema(("t_id", L), ("id_punto_lindero", S), ("geometria", POINT)),
+}
+
 # Optional column metadata: the measurement unit of a column, e.g. ('lc_terreno',
 # 'area_terreno', 'm2').  When absent, unit-labelled fields keep a bare label.
 COLUMN_PROPS = "t_ili2db_column_prop"
