@@ -4,7 +4,8 @@ Each table is read with its declared schema (a stored type that differs
 fails the load before anything is written).  Rows with a null key are set
 aside, and exact copies of a row load once with the other copies set aside,
 each with a reason.  Clean rows are written as typed Parquet tables that the
-reports read; everything else passes unchanged, dirty text included.
+reports read (``<table>.parquet`` under ``tables``, so ``Cadastre.read``
+opens a load directly); everything else passes unchanged, dirty text included.
 
 A load writes into ``<out>/attempt=<run>`` and marks the attempt complete
 with ``_SUCCESS`` only when every table is written.  Running it again after
@@ -57,7 +58,7 @@ def load_cadastre(spark: SparkSession, folder: str, out: str,
         attempt = f"{out.rstrip('/')}/attempt={run_id or uuid.uuid4().hex[:12]}"
         for name, df in frames.items():
             loaded, quarantined = split_rows(df)
-            loaded.write.mode("errorifexists").parquet(f"{attempt}/tables/{name}")
+            loaded.write.mode("errorifexists").parquet(f"{attempt}/tables/{name}.parquet")
             quarantined.write.mode("errorifexists").parquet(f"{attempt}/quarantine/{name}")
         files.touch(spark, f"{attempt}/_SUCCESS")
         done = attempt
@@ -71,7 +72,7 @@ def load_counts(spark: SparkSession, attempt: str, names: Iterable[str]) -> Data
     """
     frames = []
     for name in names:
-        frames.append(spark.read.parquet(f"{attempt}/tables/{name}").select(
+        frames.append(spark.read.parquet(f"{attempt}/tables/{name}.parquet").select(
             F.lit(name).alias("table"), F.lit(1).alias("l"), F.lit(0).alias("q")))
         frames.append(spark.read.parquet(f"{attempt}/quarantine/{name}").select(
             F.lit(name).alias("table"), F.lit(0).alias("l"), F.lit(1).alias("q")))
