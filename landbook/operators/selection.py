@@ -66,10 +66,16 @@ def building_links(c: Cadastre) -> DataFrame:
 
 
 def parcel_keys(c: Cadastre) -> DataFrame:
-    """Per parcel its three text keys: folio, number and former number."""
-    return c["lc_predio"].select(
+    """Per parcel its three text keys: folio, number and former number.
+
+    The folio is composed from office code and registration number, or read
+    from a stored ``fmi`` column where the parcel table has one.
+    """
+    p = c["lc_predio"]
+    folio = F.col("fmi") if "fmi" in p.columns else registry_folio()
+    return p.select(
         F.col("t_id").alias("parcel_id"),
-        registry_folio().alias("folio"),
+        folio.alias("folio"),
         "numero_predial", "numero_predial_anterior")
 
 

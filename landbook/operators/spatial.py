@@ -196,3 +196,34 @@ def plot_geometry_area(c: Cadastre) -> DataFrame:
     return c["lc_terreno"].select(F.col("t_id").alias("plot_id"),
                                   polygon_area("geometria").alias("geometry_area"),
                                   F.col("area_terreno").alias("stored_area"))
+
+
+def survey_points_in_buildings(c: Cadastre, buildings: DataFrame | None = None,
+                               points: tuple[str, str] = ("lc_puntolevantamiento", "geometria"),
+                               footprint: str = "geometria",
+                               base_cell: float = BASE_CELL) -> DataFrame:
+    """(building_id, plot_id, point_id, point): survey points lying on a
+    building's footprint, carried to the plot through the building's parcels.
+
+    ``buildings`` (column ``building_id``, optionally with ``request_id``)
+    restricts the footprints; with ``request_id`` the result carries it.
+    Repeats are kept: a point on two buildings, or a building of two parcels,
+    gives one row per path.  Plots come from plot-only links of the parcels.
+    """
+    from landbook.operators.selection import building_links, plot_parcel_links
+
+    b = c["lc_construccion"].where(F.col(footprint).isNotNull())
+    keys = ["building_id"]
+    if buildings is not None:
+        keys = [k for k in ("request_id", "building_id") if k in buildings.columns]
+        b = b.join(buildings.select(F.col("building_id").alias("t_id")).distinct(), "t_id",
+                   "left_semi")
+    table, geom = points
+    pairs = points_in_polygons(c[table], "t_id", geom, b, "t_id", footprint, base_cell)
+    pairs = pairs.select(F.col("poly_id").alias("building_id"), "point_id", "point")
+    if buildings is not None and "request_id" in keys:
+        pairs = pairs.join(buildings.select(*keys), "building_id")
+    to_plot = (building_links(c).select("parcel_id", "building_id")
+               .join(plot_parcel_links(c).select("parcel_id", "plot_id"), "parcel_id")
+               .drop("parcel_id"))
+    return pairs.join(to_plot, "building_id").select(*keys, "plot_id", "point_id", "point")

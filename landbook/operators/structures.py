@@ -101,3 +101,51 @@ def parcels_per_plot(c: Cadastre) -> DataFrame:
 def registry_folios(c: Cadastre) -> DataFrame:
     """(parcel_id, fmi) for every parcel."""
     return c["lc_predio"].select(F.col("t_id").alias("parcel_id"), registry_folio().alias("fmi"))
+
+
+# -- older-model postal addresses ----------------------------------------------
+
+# Fields of an older-model postal address, as (label, column), in report order.
+POSTAL_FIELDS = [
+    ("País", "pais"),
+    ("Departamento", "departamento"),
+    ("Ciudad", "ciudad"),
+    ("Código postal", "codigo_postal"),
+    ("Apartado correo", "apartado_correo"),
+    ("Nombre calle", "nombre_calle"),
+]
+
+# Owner column of an older-model address at each level of the tree.
+POSTAL_OWNER = {
+    "plot": "terreno_ext_direccion_id",
+    "building": "construccion_ext_direccion_id",
+    "unit": "unidadconstruccion_ext_direccion_id",
+}
+
+
+def postal_addresses(c: Cadastre) -> DataFrame:
+    """(level, owner_id, address_id, six fields) for every owner an address names.
+
+    An address that names owners at two levels is listed under both, as each
+    level's report shows it.
+    """
+    a = c["extdireccion"]
+    frames = [a.where(F.col(col).isNotNull()).select(
+        F.lit(level).alias("level"), F.col(col).alias("owner_id"),
+        F.col("t_id").alias("address_id"), *[F.col(c_) for _, c_ in POSTAL_FIELDS])
+        for level, col in POSTAL_OWNER.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def postal_address_lists(c: Cadastre, level: str, owners: DataFrame | None = None) -> DataFrame:
+    """(owner_id, extdireccion): id-ordered six-field address nodes per owner."""
+    col = POSTAL_OWNER[level]
+    a = c["extdireccion"].where(F.col(col).isNotNull())
+    if owners is not None:
+        a = a.join(owners.select(F.col("owner_id").alias(col)), col, "left_semi")
+    nodes = a.select(F.col(col).alias("owner_id"), nesting.node(
+        "t_id", [(label, F.col(c_)) for label, c_ in POSTAL_FIELDS]).alias("n"))
+    return nesting.nest(nodes, "owner_id", "n", "extdireccion")

@@ -11,6 +11,11 @@ lookups select) and nested under the level above:
 Everything below a parcel is independent of the request, so a batch of
 lookups shares it; only the parcel -> plot step carries ``request_id``.
 Without lookups every plot is its own request.
+
+A spec may give the rows of a level (for example units joined to their
+valuations, parcels joined to their record cards) and may build its nodes as
+JSON text instead of typed structs, for reports whose nodes have a value that
+is an object in some rows and a list in others.
 """
 
 from __future__ import annotations
@@ -21,6 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landbook.functions import json as J
 from landbook.operators import nesting
 from landbook.operators.selection import (
     building_links,
@@ -53,6 +59,34 @@ class TreeSpec:
     plot_lists: Mapping[str, Callable[[Cadastre], DataFrame]] = field(default_factory=dict)
     building_lists: Mapping[str, Callable[[Cadastre], DataFrame]] = field(default_factory=dict)
     unit_lists: Mapping[str, Callable[[Cadastre], DataFrame]] = field(default_factory=dict)
+    parcel_lists: Mapping[str, Callable[[Cadastre], DataFrame]] = field(default_factory=dict)
+    # Rows of a level ("plot", "parcel", "building", "unit") when they are not
+    # the bare table; they keep the table's key and parent columns.
+    rows: Mapping[str, Callable[[Cadastre], DataFrame]] = field(default_factory=dict)
+    # (c, level, owners) -> (owner_id, extdireccion) address lists.
+    address_lists: Callable[[Cadastre, str, DataFrame | None], DataFrame] | None = None
+    # Nodes as JSON text; child-list attributes are then ``J.Raw`` values.
+    text: bool = False
+    # Plot lists that depend on the request: (c, lookups or None) ->
+    # (request_id, owner_id, <list>); without lookups request_id is the plot id.
+    request_lists: Mapping[str, Callable[[Cadastre, DataFrame | None], DataFrame]] = field(
+        default_factory=dict)
+
+    def level_rows(self, c: Cadastre, level: str, table: str) -> DataFrame:
+        build = self.rows.get(level)
+        return build(c) if build is not None else c[table]
+
+    def address_nodes(self, c: Cadastre, level: str, owners: DataFrame | None) -> DataFrame:
+        build = self.address_lists or addresses_by_owner
+        return build(c, level, owners)
+
+
+def _nodes(spec: TreeSpec, df: DataFrame, parent: Column, key: str, attrs) -> DataFrame:
+    """(parent_id, n[, n_id]) child nodes of one level, typed or text."""
+    if spec.text:
+        return df.select(parent.alias("parent_id"), F.col(key).alias("n_id"),
+                         J.node_text(F.col(key), J.obj(attrs)).alias("n"))
+    return df.select(parent.alias("parent_id"), nesting.node(key, attrs).alias("n"))
 
 
 def _owners(df: DataFrame, col: str) -> DataFrame:
@@ -74,18 +108,19 @@ def _attach_lists(df: DataFrame, c: Cadastre, lists, key: str) -> DataFrame:
 
 def unit_level(c: Cadastre, spec: TreeSpec, buildings: DataFrame | None) -> DataFrame:
     """(building_id, lc_unidadconstruccion) lists of unit nodes."""
-    u = c["lc_unidadconstruccion"].where(F.col("lc_construccion").isNotNull())
+    u = spec.level_rows(c, "unit", "lc_unidadconstruccion").where(
+        F.col("lc_construccion").isNotNull())
     if buildings is not None:
         u = u.join(buildings.select(F.col("building_id").alias("lc_construccion")),
                    "lc_construccion", "left_semi")
     if spec.addresses:
         owners = _owners(u, "t_id") if buildings is not None else None
-        u = nesting.attach(u, addresses_by_owner(c, "unit", owners), "t_id", "extdireccion",
+        u = nesting.attach(u, spec.address_nodes(c, "unit", owners), "t_id", "extdireccion",
                            child_keys="owner_id")
     u = _attach_lists(u, c, spec.unit_lists, "t_id")
-    nodes = u.select(F.col("lc_construccion").alias("building_id"),
-                     nesting.node("t_id", spec.unit(c)).alias("n"))
-    return nesting.nest(nodes, "building_id", "n", "lc_unidadconstruccion")
+    nodes = _nodes(spec, u, F.col("lc_construccion"), "t_id", spec.unit(c))
+    return nesting.nest(nodes.withColumnRenamed("parent_id", "building_id"), "building_id", "n",
+                        "lc_unidadconstruccion", text=spec.text)
 
 
 def building_level(c: Cadastre, spec: TreeSpec, parcels: DataFrame | None) -> DataFrame:
@@ -94,7 +129,7 @@ def building_level(c: Cadastre, spec: TreeSpec, parcels: DataFrame | None) -> Da
     A building appears under every parcel that links to it, once per link.
     """
     bl = building_links(c)
-    b = c["lc_construccion"]
+    b = spec.level_rows(c, "building", "lc_construccion")
     selected = None
     if parcels is not None:
         bl = bl.join(parcels.select("parcel_id"), "parcel_id", "left_semi")
@@ -102,34 +137,36 @@ def building_level(c: Cadastre, spec: TreeSpec, parcels: DataFrame | None) -> Da
         b = b.join(selected.select(F.col("building_id").alias("t_id")), "t_id", "left_semi")
     if spec.unit is not None:
         b = nesting.attach(b, unit_level(c, spec, selected), "t_id", "lc_unidadconstruccion",
-                           child_keys="building_id")
+                           child_keys="building_id", text=spec.text)
     if spec.addresses:
         owners = _owners(b, "t_id") if parcels is not None else None
-        b = nesting.attach(b, addresses_by_owner(c, "building", owners), "t_id", "extdireccion",
+        b = nesting.attach(b, spec.address_nodes(c, "building", owners), "t_id", "extdireccion",
                            child_keys="owner_id")
     b = _attach_lists(b, c, spec.building_lists, "t_id")
-    nodes = b.select(F.col("t_id").alias("building_id"),
-                     nesting.node("t_id", spec.building(c)).alias("n"))
-    per_parcel = bl.join(nodes, "building_id").select("parcel_id", "n")
-    return nesting.nest(per_parcel, "parcel_id", "n", "lc_construccion")
+    nodes = _nodes(spec, b, F.col("t_id"), "t_id", spec.building(c))
+    per_parcel = (bl.join(nodes.withColumnRenamed("parent_id", "building_id"), "building_id")
+                  .drop("building_id", "link_id"))
+    return nesting.nest(per_parcel, "parcel_id", "n", "lc_construccion", text=spec.text)
 
 
 def parcel_nodes(c: Cadastre, spec: TreeSpec, parcels: DataFrame | None) -> DataFrame:
     """(parcel_id, n): typed parcel nodes with their building lists."""
-    p = c["lc_predio"]
+    p = spec.level_rows(c, "parcel", "lc_predio")
     if parcels is not None:
         p = p.join(parcels.select(F.col("parcel_id").alias("t_id")), "t_id", "left_semi")
     if spec.building is not None:
         buildings = building_level(c, spec, parcels)
         if spec.require_building:
             p = p.join(buildings.select(F.col("parcel_id").alias("t_id")), "t_id", "left_semi")
-        p = nesting.attach(p, buildings, "t_id", "lc_construccion", child_keys="parcel_id")
-    return p.select(F.col("t_id").alias("parcel_id"),
-                    nesting.node("t_id", spec.parcel(c)).alias("n"))
+        p = nesting.attach(p, buildings, "t_id", "lc_construccion", child_keys="parcel_id",
+                           text=spec.text)
+    p = _attach_lists(p, c, spec.parcel_lists, "t_id")
+    return (_nodes(spec, p, F.col("t_id"), "t_id", spec.parcel(c))
+            .withColumnRenamed("parent_id", "parcel_id"))
 
 
 def plot_roots(c: Cadastre, nodes_for: Callable[[DataFrame | None], DataFrame], lookups: DataFrame | None = None,
-               text: bool = False) -> DataFrame:
+               text: bool = False, plots: DataFrame | None = None) -> DataFrame:
     """Plot rows with their ``lc_predio`` list and a ``request_id``.
 
     ``nodes_for(parcels)`` returns ``(parcel_id, n)`` parcel nodes (with
@@ -139,7 +176,7 @@ def plot_roots(c: Cadastre, nodes_for: Callable[[DataFrame | None], DataFrame],
     row per request and selected plot that exists; under it only the
     request's selected parcels that have a plot-only link to it.
     """
-    plots = c["lc_terreno"]
+    plots = c["lc_terreno"] if plots is None else plots
     links = plot_parcel_links(c)
     if lookups is None:
         nodes = nodes_for(None)
@@ -161,11 +198,25 @@ def plot_roots(c: Cadastre, nodes_for: Callable[[DataFrame | None], DataFrame],
 
 def plot_tree(c: Cadastre, spec: TreeSpec, lookups: DataFrame | None = None) -> DataFrame:
     """(request_id, id, node) with one typed plot node per request and plot."""
-    roots = plot_roots(c, lambda parcels: parcel_nodes(c, spec, parcels), lookups)
+    roots = plot_roots(c, lambda parcels: parcel_nodes(c, spec, parcels), lookups,
+                       text=spec.text, plots=spec.level_rows(c, "plot", "lc_terreno"))
     if spec.addresses:
         owners = None if lookups is None else _owners(roots, "t_id").distinct()
-        roots = nesting.attach(roots, addresses_by_owner(c, "plot", owners), "t_id",
+        roots = nesting.attach(roots, spec.address_nodes(c, "plot", owners), "t_id",
                                "extdireccion", child_keys="owner_id")
     roots = _attach_lists(roots, c, spec.plot_lists, "t_id")
-    return roots.select("request_id", F.col("t_id").alias("id"),
-                        nesting.node("t_id", spec.plot(c)).alias("node"))
+    for name, build in spec.request_lists.items():
+        built = build(c, lookups).toDF("request_id", "owner_id", name)
+        roots = nesting.attach(roots, built, ["request_id", "t_id"], name,
+                               child_keys=["request_id", "owner_id"])
+    if spec.text:
+        node = J.node_text(F.col("t_id"), J.obj(spec.plot(c)))
+    else:
+        node = nesting.node("t_id", spec.plot(c))
+    return roots.select("request_id", F.col("t_id").alias("id"), node.alias("node"))
+
+
+def document(tree: DataFrame, spec: TreeSpec) -> DataFrame:
+    """(request_id, id, document): the plot node as JSON text."""
+    doc = F.col("node") if spec.text else J.render("node")
+    return tree.select("request_id", "id", doc.alias("document"))
