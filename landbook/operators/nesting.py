@@ -79,3 +79,20 @@ def empty_list(element_type: str | None = None, text: bool = False) -> Column:
     if element_type is None:
         return F.array().cast(ArrayType(StringType()))
     return F.array().cast(f"array<{element_type}>")
+
+
+def left_join_spread(left: DataFrame, right: DataFrame, key: str, spread: str) -> DataFrame:
+    """``left.join(right, key, "left")`` for a key that is often null.
+
+    A hash shuffle sends every null key to the same partition, so a column
+    that is null in most rows (a record's group, a unit's valuation) would
+    give one task most of the data.  Null keys are replaced, in the join
+    condition only, by ``-spread - 1``, a distinct negative value per row
+    (``spread`` is a positive id of the left row); keys are positive
+    surrogate ids, so these rows still match nothing and keep null right
+    columns, but they spread over all partitions.
+    """
+    tmp = f"__{key}"
+    r = right.withColumnRenamed(key, tmp)
+    probe = F.coalesce(F.col(key), -F.col(spread).cast("long") - 1)
+    return left.join(r, probe == F.col(tmp), "left").drop(tmp)

@@ -95,7 +95,8 @@ def holder_choice(c: Cadastre) -> DataFrame:
                                                   F.lit(True).alias("has_group"))
     parties = c["col_interesado"].select(F.col("t_id").alias("party_id"),
                                          F.lit(True).alias("has_party"))
-    r = r.join(groups, "group_id", "left").join(parties, "party_id", "left")
+    r = nesting.left_join_spread(r, groups, "group_id", "record_id")
+    r = nesting.left_join_spread(r, parties, "party_id", "record_id")
     has_group = F.coalesce(F.col("has_group"), F.lit(False))
     has_party = F.coalesce(F.col("has_party"), F.lit(False))
     return r.select(
@@ -248,7 +249,8 @@ def record_nodes(c: Cadastre, parcels: DataFrame | None = None) -> DataFrame:
     r = r.join(choice, ["kind", "record_id"], "left")
     groups = group_nodes(c).withColumnRenamed("json", "group_json")
     parties = party_nodes(c).withColumnRenamed("json", "party_json")
-    r = r.join(groups, "group_id", "left").join(parties, "party_id", "left")
+    r = nesting.left_join_spread(r, groups, "group_id", "record_id")
+    r = nesting.left_join_spread(r, parties, "party_id", "record_id")
     texts = source_texts(c, r.select("kind", "record_id"))
     if texts is not None:
         r = (r.join(texts, ["kind", "record_id"], "left")

@@ -154,8 +154,10 @@ def _existing(c: Cadastre, table: str, alias: str) -> DataFrame:
 def tenure_holder_choice(c: Cadastre) -> DataFrame:
     """Older-model holder rule: the group if it exists, else the party."""
     r = records(c).select("kind", "record_id", "party_id", "group_id")
-    r = (r.join(_existing(c, "lc_agrupacioninteresados", "group_id"), "group_id", "left")
-         .join(_existing(c, "lc_interesado", "party_id"), "party_id", "left"))
+    r = nesting.left_join_spread(r, _existing(c, "lc_agrupacioninteresados", "group_id"),
+                                 "group_id", "record_id")
+    r = nesting.left_join_spread(r, _existing(c, "lc_interesado", "party_id"), "party_id",
+                                 "record_id")
     has_group = F.coalesce(F.col("group_id_exists"), F.lit(False))
     has_party = F.coalesce(F.col("party_id_exists"), F.lit(False))
     return r.select(
@@ -168,8 +170,10 @@ def tenure_holder_choice(c: Cadastre) -> DataFrame:
 def parcel_records(c: Cadastre, kind: str) -> DataFrame:
     """Records of one kind per parcel with 0/1 counts of existing holders."""
     r = records(c, [kind]).where(F.col("parcel_id").isNotNull())
-    r = (r.join(_existing(c, "lc_agrupacioninteresados", "group_id"), "group_id", "left")
-         .join(_existing(c, "lc_interesado", "party_id"), "party_id", "left"))
+    r = nesting.left_join_spread(r, _existing(c, "lc_agrupacioninteresados", "group_id"),
+                                 "group_id", "record_id")
+    r = nesting.left_join_spread(r, _existing(c, "lc_interesado", "party_id"), "party_id",
+                                 "record_id")
     return r.select("parcel_id", "record_id", "tipo", "descripcion",
                     F.when(F.col("party_id_exists"), 1).otherwise(0).alias("parties"),
                     F.when(F.col("group_id_exists"), 1).otherwise(0).alias("groups"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landbook.functions import json as J
+from landbook.operators import nesting
 from landbook.sources.cadastre import Cadastre
 
 # Valuation fields of a unit, as stored in ``unidad_construccion``.
@@ -98,7 +99,7 @@ def unit_valuation(c: Cadastre, units: DataFrame | None = None) -> DataFrame:
     # has none of its own; the older unit table stores none of them.
     own = set(u.columns)
     val = val.select("valuation_id", *[f for f in UNIT_VALUATION_FIELDS if f not in own])
-    return joined.join(val, "valuation_id", "left")
+    return nesting.left_join_spread(joined, val, "valuation_id", "t_id")
 
 
 def building_valuation(c: Cadastre, buildings: DataFrame | None = None) -> DataFrame:
@@ -148,5 +149,5 @@ def rated_units(c: Cadastre, units: DataFrame | None = None) -> DataFrame:
     """Units with valuation fields and the ``rating`` JSON (``[]`` if none)."""
     valued = unit_valuation(c, units)
     ratings = unit_rating(c).select("valuation_id", "rating")
-    return (valued.join(ratings, "valuation_id", "left")
+    return (nesting.left_join_spread(valued, ratings, "valuation_id", "t_id")
             .withColumn("rating", F.coalesce(F.col("rating"), F.lit("[]"))))

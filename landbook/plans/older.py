@@ -251,9 +251,11 @@ def economic_report(c: Cadastre, lookups: DataFrame | None = None, record_card:
 def _card_parcels(c: Cadastre) -> DataFrame:
     """Parcels with their record card and the card's two lists."""
     p = parcel_record_card(c, c["lc_predio"])
-    p = nesting.attach(p, household_lists(c), "card_id", "nucleofamiliar", child_keys="card_id")
-    return nesting.attach(p, market_lists(c), "card_id", "investigacionmercado",
-                          child_keys="card_id")
+    for build, name in ((household_lists, "nucleofamiliar"), (market_lists, "investigacionmercado")):
+        lists = build(c)
+        p = nesting.left_join_spread(p, lists, "card_id", "t_id").withColumn(
+            name, F.coalesce(col(name), F.array().cast(lists.schema[name].dataType)))
+    return p
 
 
 def record_card_spec(record_card: bool = True) -> TreeSpec:
