@@ -4,7 +4,9 @@ The library turns a land-administration export (plots, parcels, links,
 buildings, building units, addresses, parties, groups, memberships, rights,
 restrictions and survey points) into nested per-plot reports, flat building
 blocks of those reports, spatial point-in-polygon and area joins, and a
-set-based cascading delete.  Every job is a composition of DataFrame
+set-based cascading delete.  Both editions of the model are served: the newer
+one directly, the older one (with its record-card and valuation modules)
+through ``sources.older_model`` and ``plans.older``.  Every job is a composition of DataFrame
 operations so that Catalyst plans it and the cluster runs it.
 
 Layout:
@@ -14,9 +16,12 @@ Layout:
 * ``functions`` - column expressions: registry folio, one-line address,
   coordinate text, share percentage, unit labels and JSON fragments.
 * ``operators`` - selection of plots and parcels for lookups, nesting of child
-  nodes, tenure (rights, restrictions, parties, groups), spatial joins and the
+  nodes, tenure (rights, restrictions, parties, groups; the older edition's
+  four kinds of record), documents, valuations and ratings, record cards,
+  land characteristics, code lists and units, spatial joins and the
   cascading delete.
-* ``plans``     - the reports and exports composed from the operators.
+* ``plans``     - the reports and exports composed from the operators, for
+  the newer edition (``reports``, ``legal``) and the older one (``older``).
 * ``streaming`` - reserved; the model's reports are batch statements over
   stored tables and have no streaming form.
 """
