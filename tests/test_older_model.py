@@ -340,3 +340,17 @@ def test_unit_labelled_measures(spark):
     got = sorted(tuple(r) for r in domains.unit_labelled_measures(
         df, "t", "id", [("Área", "area"), ("Valor", "value")], props).collect())
     assert got == [(1, "area", "Área [ha]", "2.5"), (1, "value", "Valor", "7")]
+
+
+@pytest.mark.parametrize("report", ["basic_report", "economic_report", "legal_report",
+                                    "physical_report", "record_card_report"])
+def test_older_report_plans_stay_in_the_jvm_without_pair_products(old, spark, report):
+    from landbook.operators.selection import lookups_frame
+
+    lk = lookups_frame(spark, [(1, 1, "001-10", None, None)])
+    for lookups in (None, lk):
+        df = getattr(older, report)(old, lookups)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
+                    "ArrowEvalPython"):
+            assert bad not in plan, (report, bad)
