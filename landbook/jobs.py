@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landbook.operators import integrity, selection, spatial, structures, tenure
-from landbook.plans import exports, legal, reports
+from landbook.plans import exports, legal, older, reports
 from landbook.session import checkpoint_dir
-from landbook.sources import load
+from landbook.sources import load, older_model
 from landbook.sources.cadastre import Cadastre
 from landbook.sources.schemas import FOREIGN_KEYS
 
@@ -52,6 +52,46 @@ def legal_report(spark: SparkSession, folder: str) -> DataFrame:
     return legal.legal_report(_cadastre(spark, folder))
 
 
+# -- older-edition reports over the whole cadastre -----------------------------
+# ``folder`` holds the older tables; a module whose tables are absent is off.
+
+def _older(spark: SparkSession, folder: str):
+    c = older_model.read(spark, folder)
+    card = c.has("predio_ficha")
+    valued = c.has("unidad_construccion") and c.has("avaluounidadconstruccion")
+    return c, card, valued
+
+
+def older_basic_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Older-edition basic report document for every plot."""
+    c, card, valued = _older(spark, folder)
+    return older.basic_report(c, record_card=card, valuation=valued)
+
+
+def older_economic_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Older-edition economic report document for every plot."""
+    c, card, valued = _older(spark, folder)
+    return older.economic_report(c, record_card=card, valuation=valued)
+
+
+def older_record_card_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Older-edition record-card report document for every plot."""
+    c, card, _ = _older(spark, folder)
+    return older.record_card_report(c, record_card=card)
+
+
+def older_physical_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Older-edition physical report document for every plot."""
+    c, _, valued = _older(spark, folder)
+    return older.physical_report(c, valuation=valued and c.has("avaluoconstruccion"))
+
+
+def older_legal_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Older-edition legal report document for every plot."""
+    c, _, _ = _older(spark, folder)
+    return older.legal_report(c)
+
+
 # -- flat building blocks -----------------------------------------------------
 
 def address_line(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,9 +13,11 @@ renames over the same scans, so Catalyst folds them away; nothing is copied.
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from landbook.sources.cadastre import Cadastre
+from landbook.sources.cadastre import Cadastre, _exists, column_units_map
+from landbook.sources.schemas import COLUMN_PROPS, COLUMN_PROPS_SCHEMA
 
 # Older tables that make up the tree, and the newer name each one stands in for.
 TREE_TABLES = {
@@ -60,3 +62,47 @@ def shared_view(c: Cadastre) -> Cadastre:
         lc_construccion=c["construccion"],
         lc_unidadconstruccion=units,
     )
+
+
+# Every table the older-edition reports read, tree tables first.
+OLDER_TABLES = [
+    *TREE_TABLES, "extdireccion", "puntolevantamiento",
+    "col_interesado", "col_interesadodocumentotipo", "interesado_contacto",
+    "la_agrupacion_interesados", "miembros", "fraccion",
+    "col_derecho", "col_restriccion", "col_responsabilidad", "col_hipoteca",
+    "col_fuenteadministrativa", "rrrfuente", "col_fuenteespacial", "uefuente", "extarchivo",
+    "avaluounidadconstruccion", "unidad_construccion", "calificacion_convencional",
+    "calificacion_no_convencional", "avaluoconstruccion", "avaluos_v2_2_1avaluos_construccion",
+    "predio_ficha", "nucleofamiliar", "investigacionmercado",
+    "zona_homogenea_geoeconomica", "zona_homogenea_fisica",
+    "col_territorioagricola_terreno_territorio_agricola",
+    "col_bosqueareasemi_terreno_bosque_area_seminaturale",
+    "col_cuerpoagua_terreno_evidencia_cuerpo_agua",
+    "col_explotaciontipo_terreno_explotacion", "col_afectacion_terreno_afectacion",
+    "col_servidumbretipo_terreno_servidumbre",
+    "lindero", "masccl", "menos", "puntoccl", "puntolindero",
+]
+
+
+def read(spark: SparkSession, folder: str, fmt: str = "parquet") -> Cadastre:
+    """An older-edition cadastre from ``<folder>/<table>.<fmt>`` files.
+
+    Tables are read with their stored schemas; tables that are absent are
+    simply not loaded, so a database without the optional modules works with
+    the modules switched off.  The five tree tables must be present.  Column
+    units come from the column metadata table when it is there.
+    """
+    base = folder.rstrip("/")
+    tables = {}
+    for name in OLDER_TABLES:
+        path = f"{base}/{name}.{fmt}"
+        if _exists(spark, path):
+            tables[name] = spark.read.format(fmt).load(path)
+    missing = [name for name in TREE_TABLES if name not in tables]
+    if missing:
+        raise FileNotFoundError(f"older-edition tables missing in {folder}: {missing}")
+    units = {}
+    props = f"{base}/{COLUMN_PROPS}.{fmt}"
+    if _exists(spark, props):
+        units = column_units_map(spark.read.schema(COLUMN_PROPS_SCHEMA).format(fmt).load(props))
+    return Cadastre(spark, tables, units)
