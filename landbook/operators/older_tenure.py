@@ -245,8 +245,8 @@ def record_nodes(c: Cadastre, parcels: DataFrame | None = None) -> DataFrame:
     r = records(c).where(F.col("parcel_id").isNotNull())
     if parcels is not None:
         r = r.join(parcels.select("parcel_id"), "parcel_id", "left_semi")
-    choice = holder_choice(c)
-    r = r.join(choice, ["kind", "record_id"], "left")
+    # A group node exists exactly when the group exists, so the holder rule
+    # (group if it exists, else party) is read off the joined nodes.
     groups = group_nodes(c).withColumnRenamed("json", "group_json")
     parties = party_nodes(c).withColumnRenamed("json", "party_json")
     r = nesting.left_join_spread(r, groups, "group_id", "record_id")
@@ -261,7 +261,7 @@ def record_nodes(c: Cadastre, parcels: DataFrame | None = None) -> DataFrame:
     code_label = F.lit("Código registral")
     for kind, (_, label, _) in KINDS.items():
         type_label = F.when(F.col("kind") == kind, F.lit(label)).otherwise(type_label)
-    is_group = F.col("holder") == "group"
+    is_group = F.col("group_json").isNotNull()
     holder_key = F.when(is_group, F.lit(GROUP_LIST)).otherwise(F.lit(PARTY_LIST))
     holder_json = F.when(is_group, F.concat(F.lit("["), F.col("group_json"), F.lit("]"))) \
         .otherwise(F.coalesce(F.concat(F.lit("["), F.col("party_json"), F.lit("]")), F.lit("[]")))
