@@ -354,3 +354,31 @@ def test_older_report_plans_stay_in_the_jvm_without_pair_products(old, spark, re
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
                     "ArrowEvalPython"):
             assert bad not in plan, (report, bad)
+
+
+def test_left_join_spread_equals_a_left_join_and_spreads_null_keys(spark):
+    from landbook.operators.nesting import left_join_spread
+
+    left = spark.range(1, 2001).select(F.col("id").alias("row_id"),
+                                       F.when(F.col("id") % 10 == 0, F.col("id") + 5000)
+                                       .alias("key"))
+    right = spark.range(5000, 7001).select(F.col("id").alias("key"),
+                                           (F.col("id") * 2).alias("value"))
+    got = {r.row_id: (r.key, r.value) for r in
+           left_join_spread(left, right, "key", "row_id").collect()}
+    want = {r.row_id: (r.key, r.value) for r in left.join(right, "key", "left").collect()}
+    assert got == want and len(got) == 2000
+    # The null keys are hashed on distinct negative values, not on null.
+    probe = left.where(F.col("key").isNull()).select(
+        F.coalesce(F.col("key"), -F.col("row_id") - 1).alias("k")).repartition(8, "k")
+    sizes = probe.rdd.glom().map(len).collect()
+    assert max(sizes) < sum(sizes) / 2
+
+
+def test_reading_an_older_folder_needs_the_tree_tables(spark, tmp_path):
+    from landbook.sources import older_model
+
+    spark.createDataFrame([(1, 10.0)], "t_id long, area_calculada double").write.parquet(
+        str(tmp_path / "terreno.parquet"))
+    with pytest.raises(FileNotFoundError):
+        older_model.read(spark, str(tmp_path))
