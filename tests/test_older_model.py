@@ -382,3 +382,19 @@ def test_reading_an_older_folder_needs_the_tree_tables(spark, tmp_path):
         str(tmp_path / "terreno.parquet"))
     with pytest.raises(FileNotFoundError):
         older_model.read(spark, str(tmp_path))
+
+
+def test_older_lookups_in_one_batch_equal_single_lookups(old, spark):
+    from landbook.operators.selection import lookups_frame
+
+    rows = [(1, 1, None, None, None), (2, None, "001-11", None, None),
+            (3, None, None, "P10", None), (4, None, None, None, "Q10"), (5, 99, None, None, None)]
+    for report in (older.basic_report, older.legal_report, older.economic_report):
+        batch = {(r.request_id, r.id): r.document
+                 for r in report(old, lookups_frame(spark, rows)).collect()}
+        single = {}
+        for row in rows:
+            single.update({(r.request_id, r.id): r.document
+                           for r in report(old, lookups_frame(spark, [row])).collect()})
+        assert batch == single
+        assert {k[0] for k in batch} == {1, 2, 3, 4}
