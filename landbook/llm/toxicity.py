@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -87,14 +88,18 @@ def train(texts: list[str], toxic: np.ndarray, prior: float, s: Settings = Setti
         bag = dict.fromkeys(words_of(text))
         bags.append((np.array([number.setdefault(w, len(number)) for w in bag], dtype="int64"),
                      np.full(len(bag), 1 / max(1, len(bag)))))
-    grams = [np.array(ngrams(w, s)) for w in number]
-    size = np.array([len(g) for g in grams], dtype="int64")
-    flat = np.concatenate([*grams, np.zeros(0, "int64")])
+    flat, size = array("i"), array("i")
+    for word in number:
+        grams = ngrams(word, s)
+        flat.extend(grams)
+        size.append(len(grams))
+    flat, size = np.array(flat, "int32"), np.array(size, "int64")
+    ends = np.cumsum(size)
     # N-grams of few texts only teach the texts themselves; they keep a vector of zeros.
     texts_of = np.zeros(s.buckets, "int64")
     for words, _ in bags:
         if len(words):
-            texts_of[np.unique(np.concatenate([grams[w] for w in words]))] += 1
+            texts_of[np.unique(np.concatenate([flat[ends[w] - size[w] : ends[w]] for w in words]))] += 1
     common = texts_of >= s.least_texts
     kept = common[flat]
     divisor = size
