@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landbook.llm import decontamination, jaccard_join, packing, queries, secrets, toxicity
+from landbook.llm.sifting import possible
 from landbook.llm.store import stored
 
 
@@ -27,11 +28,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Of rows that repeat both id and text one stays.  Rows without an id are
     never chosen over others, and stay.
     """
-    groups = jaccard_join.jaccard_components(docs, words=5, percent=80)
-    dropped = groups.where("component_id != doc_id").select("doc_id", F.col("text_hash").alias("__hash")).distinct()
-    hashed = docs.withColumn("__hash", F.xxhash64("text"))
-    return hashed.join(dropped, ["doc_id", "__hash"], "left_anti").dropDuplicates(["doc_id", "__hash"]).select(
-        docs.columns)
+    groups = stored(jaccard_join.jaccard_components(docs, words=5, percent=80)
+                    .select(F.xxhash64("doc_id", "text_hash").alias("row"),
+                            F.coalesce(F.col("component_id") != F.col("doc_id"), F.lit(False)).alias("dropped"))
+                    .groupBy("row").agg(F.max("dropped").alias("dropped"), F.count("*").alias("copies"))
+                    .where("dropped or copies > 1"), "near-duplicates")
+    affected = possible(groups, "row")
+    marked = docs.withColumn("__row", F.xxhash64("doc_id", F.xxhash64("text"))).withColumn(
+        "__affected", affected(F.col("__row")))
+    # Only rows that may go or repeat are shuffled.
+    once = marked.where("__affected").join(groups.where("dropped").select(F.col("row").alias("__row")), "__row",
+                                           "left_anti").dropDuplicates(["__row"])
+    return marked.where("not __affected").select(docs.columns).unionByName(once.select(docs.columns))
 
 
 def with_length(docs: DataFrame) -> DataFrame:
