@@ -166,8 +166,9 @@ def numbered(levels: list[DataFrame], id_col: str) -> DataFrame:
     rows = None
     for number, level in enumerate(levels):
         # The function's own numbers stay below 2^55.
-        part = level.select((F.monotonically_increasing_id() + F.lit(number << 55)).alias("sequence_id"),
-                            F.explode("members").alias("m"))
+        # They are given before the members become rows.
+        part = level.select((F.monotonically_increasing_id() + F.lit(number << 55)).alias("sequence_id"), "members")
+        part = part.select("sequence_id", F.explode("members").alias("m"))
         rows = part if rows is None else rows.unionByName(part)
     return rows.select(F.col("m.id").alias(id_col), "m.piece", "m.start", "m.length", "m.ids_crc32",
                        "sequence_id", "m.offset")
