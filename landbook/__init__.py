@@ -22,8 +22,6 @@ Layout:
   cascading delete.
 * ``plans``     - the reports and exports composed from the operators, for
   the newer edition (``reports``, ``legal``) and the older one (``older``).
-* ``streaming`` - reserved; the model's reports are batch statements over
-  stored tables and have no streaming form.
 """
 
 from landbook.sources.cadastre import Cadastre

@@ -82,7 +82,8 @@ def share_percent(numerator: Column | str = "numerador",
                   denominator: Column | str = "denominador") -> Column:
     """100 * numerator / denominator as decimal(12,2), rounded half up.
 
-    Null when either part is null or the denominator is 0.  The division is
+    Null when either part is null, the denominator is 0 or the share is too
+    large for the type.  The division is
     carried out in decimal with 21 fractional digits before rounding, which is
     exact enough for integer shares that no value is rounded twice.
     """
@@ -90,7 +91,7 @@ def share_percent(numerator: Column | str = "numerador",
     den = _col(denominator).cast("decimal(20,0)")
     ok = num.isNotNull() & den.isNotNull() & (den != 0)
     safe_den = F.when(ok, den).otherwise(F.lit(1).cast("decimal(20,0)"))
-    value = F.round(num * F.lit(100) / safe_den, 2).cast(SHARE)
+    value = F.round(num * F.lit(100) / safe_den, 2).try_cast(SHARE)
     return F.when(ok, value).otherwise(F.lit(None).cast(SHARE))
 
 

@@ -77,12 +77,12 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 
 def cascade_closure(tables: Mapping[str, DataFrame], foreign_keys: Iterable[ForeignKey],
-                    seeds: DataFrame, max_rounds: int = 1000) -> DataFrame:
+                    seeds: DataFrame) -> DataFrame:
     """(table, key, depth): existing seeds at depth 0 and every row that
     depends on them, at the depth where it is first reached.
 
-    Ends when a round adds nothing, so cycles terminate; one Spark action per
-    round.  ``max_rounds`` only guards against a runaway loop and raises.
+    Ends when a round adds nothing, so cycles terminate and chains may have
+    any length; one Spark action per round.
     """
     foreign_keys = list(foreign_keys)
     graph = _checkpoint(edges(tables, foreign_keys).select(
@@ -94,8 +94,6 @@ def cascade_closure(tables: Mapping[str, DataFrame], foreign_keys: Iterable[Fore
     depth = 0
     while True:
         depth += 1
-        if depth > max_rounds:
-            raise RuntimeError(f"closure did not end within {max_rounds} rounds")
         reached = (graph.join(frontier.select(F.col("table").alias("parent_table"),
                                               F.col("key").alias("parent_key")),
                               ["parent_table", "parent_key"], "left_semi")

@@ -92,8 +92,8 @@ def source_rows(c: Cadastre, names: Mapping, owner: str,
 
     ``owner`` is a key of ``names["link_owner"]`` (a kind of record or a
     level of the tree); ``owners`` (column ``owner_id``) restricts the owners
-    before the joins.  Links whose source key is null are skipped; a source
-    key naming no source keeps a row with null fields.
+    before the joins.  Links whose source key is null or names no source are
+    skipped; a source without a file keeps one row.
     """
     col = names["link_owner"][owner]
     link = c[names["link"]].where(F.col(col).isNotNull() & F.col(names["link_source"]).isNotNull())
@@ -102,7 +102,7 @@ def source_rows(c: Cadastre, names: Mapping, owner: str,
         link = link.join(owners.select("owner_id"), "owner_id", "left_semi")
     src = c[names["source"]].select(F.col("t_id").alias("source_id"),
                                     *[F.col(column) for _, column in names["attributes"]])
-    rows = link.join(src, "source_id", "left").join(_files(c, names), "source_id", "left")
+    rows = link.join(src, "source_id").join(_files(c, names), "source_id", "left")
     return rows.select("owner_id", "source_id", *[column for _, column in names["attributes"]],
                        "datos")
 

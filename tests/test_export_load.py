@@ -37,6 +37,24 @@ def test_export_resumes_without_repeating_or_losing_plots(spark, cadastre, tmp_p
     assert {dict(d)["id"]: d for d in written} == expected
 
 
+@pytest.mark.parametrize("before, after", [(4, 2), (2, 4)])
+def test_stopped_export_restarts_with_another_number_of_batches(spark, cadastre, tmp_path, before, after):
+    out = str(tmp_path / "cards")
+    calls = []
+
+    def stops_on_second_batch(c, lookups):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return reports.record_card_report(c, lookups)
+
+    with pytest.raises(RuntimeError):
+        exports.export_documents(cadastre, stops_on_second_batch, out, batches=before)
+    exports.export_documents(cadastre, reports.record_card_report, out, batches=after)
+    ids = [dict(parse(r.value))["id"] for r in exports.read_documents(spark, out).collect()]
+    assert len(ids) == len(set(ids)) == cadastre["lc_terreno"].count()
+
+
 def test_load_counts_quarantine_and_rerun(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "odd")
     out = str(tmp_path / "load")

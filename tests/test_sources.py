@@ -46,10 +46,10 @@ def test_administrative_sources_one_row_per_file(documented):
     c, _, right = documented
     rows = sorted((r.record_id, r.source_id, r.tipo, r.datos) for r in
                   sources.administrative_sources(c).collect())
-    # Two files of deed 1, deed 2 without files, and the link to a missing
-    # deed with null fields; the link without a deed is skipped.
+    # Two files of deed 1 and deed 2 without files; links to a missing deed
+    # and without a deed are skipped.
     assert rows == [(right, 1, "Escritura", "a.pdf"), (right, 1, "Escritura", "b.pdf"),
-                    (right, 2, "Sentencia", None), (right, 99, None, None)]
+                    (right, 2, "Sentencia", None)]
 
 
 def test_spatial_sources_at_every_level(documented):
@@ -70,5 +70,5 @@ def test_reports_list_the_documents(documented):
              for rec in p["attributes"]["lc_derecho"] if rec["id"] == right]
     assert found, "the right's parcel is nested under some plot"
     for listed in found:
-        assert [s["id"] for s in listed] == [1, 1, 2, 99]
+        assert [s["id"] for s in listed] == [1, 1, 2]
         assert [s["attributes"]["Archivo fuente"] for s in listed[:2]] == ["a.pdf", "b.pdf"]
