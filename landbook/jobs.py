@@ -1,24 +1,22 @@
 """Ready-to-run jobs: each takes a session and the folder holding the export.
 
 Every job reads the model tables of ``folder`` with their declared schemas
-and returns a lazy DataFrame; nothing runs until the caller writes or
-collects it.  Jobs that need parameters (lookups, seeds, output folders) take
+and returns a DataFrame.  Reports and building blocks are lazy; spatial joins
+first look up the sizes of their shapes, and loads and exports write at once.  Jobs that need parameters (lookups, seeds, output folders) take
 them as keyword arguments on top of ``(spark, folder)``.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landbook.operators import integrity, selection, spatial, structures, tenure
+from landbook.operators import integrity, selection, spatial, structures, summaries, tenure
 from landbook.plans import exports, legal, older, reports
-from landbook.session import checkpoint_dir
-from landbook.sources import load, older_model
+from landbook.session import work_folder
+from landbook.sources import files, load, older_model
 from landbook.sources.cadastre import Cadastre
-from landbook.sources.schemas import FOREIGN_KEYS
+from landbook.sources.schemas import FOREIGN_KEYS, TABLES
 
 
 def _cadastre(spark: SparkSession, folder: str) -> Cadastre:
@@ -27,9 +25,13 @@ def _cadastre(spark: SparkSession, folder: str) -> Cadastre:
 
 # -- reports over the whole cadastre -----------------------------------------
 
-def basic_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Basic report document for every plot."""
-    return reports.basic_report(_cadastre(spark, folder))
+def basic_report(spark: SparkSession, folder: str, out: str | None = None, batches: int = 2) -> DataFrame:
+    """Write the basic report document of every plot; (request_id, id, document) as written.
+
+    A stopped run goes on where it stopped when it is given the same ``out``.
+    """
+    path = _export(spark, folder, {"basic": reports.basic_report}, out, batches)
+    return _exported(spark, path, "basic").select(F.col("id").alias("request_id"), "id", "document")
 
 
 def economic_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,14 +213,9 @@ def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.foreign_key_audit({n: c[n] for n in c.names}, FOREIGN_KEYS)
 
 
-def _work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's output under the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/landbook-{name}-{uuid.uuid4().hex[:12]}"
-
-
 def load_cadastre(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load the export into typed tables and a quarantine; per-table counts."""
-    return load.load_cadastre(spark, folder, out or _work_folder(spark, "load"))
+    return load.load_cadastre(spark, folder, out or work_folder(spark, "load"))
 
 
 # Reports of the whole-cadastre export, by output folder name.
@@ -230,21 +227,48 @@ EXPORT_REPORTS = {
 }
 
 
+def _export(spark: SparkSession, folder: str, wanted: dict, out: str | None, batches: int) -> str:
+    """Write the wanted reports; the folder below ``out`` that belongs to this state of the export."""
+    tables = [f"{folder.rstrip('/')}/{name}.parquet" for name in TABLES]
+    path = f"{(out or work_folder(spark, 'export')).rstrip('/')}/input={files.identity(spark, tables)}"
+    exports.export_cadastre(_cadastre(spark, folder), wanted, path, batches)
+    return path
+
+
+def _exported(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """(id, document) of a written report."""
+    return exports.read_documents(spark, f"{path}/{name}").select(
+        F.get_json_object("value", "$.id").cast("long").alias("id"), F.col("value").alias("document"))
+
+
 def cadastre_document_export(spark: SparkSession, folder: str, out: str | None = None,
                              batches: int = 4) -> DataFrame:
     """Write the basic, economic, legal and record-card documents of every plot,
-    one folder per report, and return (report, id, document) as written."""
-    c = _cadastre(spark, folder)
-    path = out or _work_folder(spark, "export")
-    exports.export_cadastre(c, EXPORT_REPORTS, path, batches)
-    frames = []
-    for name in EXPORT_REPORTS:
-        docs = exports.read_documents(spark, f"{path}/{name}")
-        frames.append(docs.select(
-            F.lit(name).alias("report"),
-            F.get_json_object("value", "$.id").cast("long").alias("id"),
-            F.col("value").alias("document")))
+    one folder per report, and return (report, id, document) as written.
+
+    A stopped run goes on where it stopped when it is given the same ``out``.
+    """
+    path = _export(spark, folder, EXPORT_REPORTS, out, batches)
+    frames = [_exported(spark, path, name).select(F.lit(name).alias("report"), "id", "document")
+              for name in EXPORT_REPORTS]
     result = frames[0]
     for f in frames[1:]:
         result = result.unionByName(f)
     return result
+
+
+# -- what the cadastre says ------------------------------------------------------------
+
+def cadastre_quality_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that break a rule of consistency, to be mended before publication."""
+    return integrity.quality_check(_cadastre(spark, folder))
+
+
+def party_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    """Parcels and appraisal that each party holds, directly and through groups."""
+    return summaries.party_holdings(_cadastre(spark, folder))
+
+
+def territorial_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Parcels, plots, area and appraisal per municipality, department and in total."""
+    return summaries.territorial_summary(_cadastre(spark, folder))

@@ -129,18 +129,20 @@ def cascade_delete(tables: Mapping[str, DataFrame], foreign_keys: Iterable[Forei
     """Write the surviving rows of every table to ``<path>/attempt=<run>``.
 
     The closure is computed completely before anything is written.  Each
-    table is written as Parquet under the attempt folder, and the attempt is
-    marked complete with ``_SUCCESS`` only after all tables are written, so a
-    failed run leaves no snapshot that ``snapshot_path`` would return.
+    table is written as Parquet under a folder whose name starts with ``_``,
+    which Spark's readers pass over, and that folder gets its final name only
+    after all tables are written: a failed run leaves no readable table.
     Returns (table, rows): surviving rows per table, read back from the
     snapshot.
     """
     spark = next(iter(tables.values())).sparkSession
     closure = cascade_closure(tables, foreign_keys, seeds)
-    out = f"{path.rstrip('/')}/attempt={run_id or uuid.uuid4().hex[:12]}"
+    run = run_id or uuid.uuid4().hex[:12]
+    out, unfinished = (f"{path.rstrip('/')}/{kind}={run}" for kind in ("attempt", "_unfinished"))
     for name, df in surviving_rows(tables, closure).items():
-        df.write.mode("errorifexists").parquet(f"{out}/{name}")
-    files.touch(spark, f"{out}/_SUCCESS")
+        df.write.mode("errorifexists").parquet(f"{unfinished}/{name}")
+    files.touch(spark, f"{unfinished}/_SUCCESS")
+    files.rename(spark, unfinished, out)
     frames = [spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("table"), "rows") for name in tables]
     counts = frames[0]

@@ -1,4 +1,4 @@
-"""Referential checks of the model tables."""
+"""Checks of the model tables: references, and consistency before publication."""
 
 from __future__ import annotations
 
@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landbook.operators.cascade import KEY, ForeignKey, all_keys
+from landbook.operators.selection import plot_parcel_links
+from landbook.sources.cadastre import Cadastre
+
+#: How far the shares of a group may add up beside one.
+SHARE_ERROR = 0.001
 
 
 def foreign_key_audit(tables: Mapping[str, DataFrame],
@@ -48,4 +53,49 @@ def foreign_key_audit(tables: Mapping[str, DataFrame],
                     F.coalesce(F.col("dangling"), F.lit(0)).cast("long").alias("dangling")))
 
 
-__all__ = ["foreign_key_audit", "KEY"]
+def quality_check(c: Cadastre) -> DataFrame:
+    """(rule, id): every plot, parcel, record and group that breaks a rule.
+
+    A row that breaks several rules appears under each.  Links count only if
+    their plot and parcel exist, holders and members only if they do.
+    """
+    def ids(table: str, name: str = "id") -> DataFrame:
+        return c[table].select(F.col(KEY).alias(name))
+
+    plots, parcels, parties = ids("lc_terreno"), ids("lc_predio"), ids("lc_interesado", "party_id")
+    groups = ids("lc_agrupacioninteresados", "group_id")
+    links = (plot_parcel_links(c).join(ids("lc_terreno", "plot_id"), "plot_id", "left_semi")
+             .join(ids("lc_predio", "parcel_id"), "parcel_id", "left_semi"))
+    found = {
+        "plot_without_parcel": plots.join(links.select(F.col("plot_id").alias("id")), "id", "left_anti"),
+        "parcel_without_plot": parcels.join(links.select(F.col("parcel_id").alias("id")), "id", "left_anti"),
+        "parcel_without_right": parcels.join(c["lc_derecho"].select(F.col("unidad").alias("id")), "id", "left_anti"),
+    }
+    for rule, table in (("right_without_holder", "lc_derecho"), ("restriction_without_holder", "lc_restriccion")):
+        named = c[table].select(F.col(KEY).alias("id"), F.explode(F.array(
+            F.struct(F.lit("party").alias("kind"), F.col("interesado_lc_interesado").alias("holder")),
+            F.struct(F.lit("group").alias("kind"), F.col("interesado_lc_agrupacioninteresados").alias("holder")),
+        )).alias("h")).select("id", "h.*").where("holder is not null")
+        holders = parties.select(F.lit("party").alias("kind"), F.col("party_id").alias("holder")).unionByName(
+            groups.select(F.lit("group").alias("kind"), F.col("group_id").alias("holder")))
+        found[rule] = ids(table).join(named.join(holders, ["kind", "holder"], "left_semi"), "id", "left_anti")
+
+    numbers = c["lc_predio"].select(F.col(KEY).alias("id"),
+                                    F.regexp_replace("numero_predial", r"^\s+|\s+$", "").alias("number"))
+    found["bad_parcel_number"] = numbers.where("number is null or not number rlike '^[0-9]{30}$'").select("id")
+    repeated = numbers.where("number is not null").groupBy("number").agg(F.count("*").alias("n")).where("n > 1")
+    found["repeated_parcel_number"] = numbers.join(repeated, "number", "left_semi").select("id")
+
+    members = c["col_miembros"].select(F.col("agrupacion").alias("group_id"),
+                                       F.col("interesado_lc_interesado").alias("party_id"),
+                                       F.expr("try_divide(numerador, denominador)").cast("double").alias("share"))
+    found["group_without_members"] = groups.join(members.join(parties, "party_id", "left_semi"), "group_id", "left_anti")
+    sums = members.groupBy("group_id").agg(F.sum("share").alias("whole"), F.count_if(F.isnull("share")).alias("missing"))
+    found["bad_shares"] = sums.where(
+        (F.col("missing") > 0) | ~F.col("whole").between(1 - SHARE_ERROR, 1 + SHARE_ERROR)).join(
+        groups, "group_id", "left_semi").select("group_id")
+    out = None
+    for rule, rows in found.items():
+        rows = rows.toDF("id").select(F.lit(rule).alias("rule"), "id")
+        out = rows if out is None else out.unionByName(rows)
+    return out

@@ -77,14 +77,22 @@ def records(c: Cadastre, kinds=None) -> DataFrame:
 
 
 def parcel_tenure(c: Cadastre, kind: str, parcels: DataFrame | None = None) -> DataFrame:
-    """Records of one kind per parcel with their holder rule applied."""
+    """Records of one kind per parcel with their sources and holder.
+
+    ``sources`` lists one node per document and file; it is empty without any,
+    and left out if the document tables are not loaded.
+    """
     r = records(c, [kind]).where(F.col("parcel_id").isNotNull())
     if parcels is not None:
         r = r.join(parcels.select("parcel_id"), "parcel_id", "left_semi")
     choice = holder_choice(c).where(F.col("kind") == kind).drop("kind")
-    return (r.join(choice, "record_id", "left")
-            .select("parcel_id", "record_id", "tipo", "code", "descripcion", "holder",
-                    "holder_id"))
+    held = r.join(choice, "record_id", "left").select(
+        "parcel_id", "record_id", "tipo", "code", "descripcion", "holder", "holder_id")
+    names = sources.OLDER_ADMINISTRATIVE
+    if not sources.has_sources(c, names):
+        return held
+    lists = sources.source_lists(c, names, kind, "sources", r.select(F.col("record_id").alias("owner_id")))
+    return nesting.attach(held, lists, "record_id", "sources", "owner_id")
 
 
 def holder_choice(c: Cadastre) -> DataFrame:

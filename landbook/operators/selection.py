@@ -191,10 +191,10 @@ def buildings_of_parcels(c: Cadastre, parcels: DataFrame | None = None) -> DataF
     ``parcels`` has a ``parcel_id`` column.  Building ids missing from the
     building table are still listed.
     """
-    if parcels is None:
-        parcels = c["lc_predio"].select(F.col("t_id").alias("parcel_id"))
-    return (building_links(c).join(parcels.select("parcel_id"), "parcel_id", "left_semi")
-            .select("building_id").distinct())
+    links = building_links(c)
+    if parcels is not None:
+        links = links.join(parcels.select("parcel_id"), "parcel_id", "left_semi")
+    return links.select("building_id").distinct()
 
 
 def units_of_buildings(c: Cadastre, buildings: DataFrame | None = None) -> DataFrame:
@@ -203,9 +203,8 @@ def units_of_buildings(c: Cadastre, buildings: DataFrame | None = None) -> DataF
     ``buildings`` has a ``building_id`` column (default: all buildings).  The
     unit links of the link table are not used.
     """
-    if buildings is None:
-        buildings = c["lc_construccion"].select(F.col("t_id").alias("building_id"))
     units = c["lc_unidadconstruccion"].select(
-        F.col("t_id").alias("unit_id"), F.col("lc_construccion").alias("building_id"))
-    return units.join(buildings.select("building_id"), "building_id", "left_semi") \
-        .select("unit_id", "building_id")
+        F.col("t_id").alias("unit_id"), F.col("lc_construccion").alias("building_id")).where("building_id is not null")
+    if buildings is not None:
+        units = units.join(buildings.select("building_id"), "building_id", "left_semi")
+    return units.select("unit_id", "building_id")

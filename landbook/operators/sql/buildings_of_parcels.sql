@@ -1,4 +1,4 @@
 -- Distinct buildings named by links of any parcel.
 SELECT DISTINCT ue_lc_construccion AS building_id
 FROM col_uebaunit
-WHERE ue_lc_construccion IS NOT NULL AND baunit IN (SELECT t_id FROM lc_predio)
+WHERE ue_lc_construccion IS NOT NULL AND baunit IS NOT NULL

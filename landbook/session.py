@@ -8,6 +8,7 @@ fills in settings that are still unset so that a caller's choices win.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's output under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/landbook-{name}-{uuid.uuid4().hex[:12]}"
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                   app: str = "landbook") -> SparkSession:
     """A local session for tests and benchmarks, with the UI switched off."""

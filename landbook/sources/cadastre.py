@@ -101,7 +101,9 @@ class Cadastre:
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
-               check: bool = True) -> DataFrame:
+               check: bool = True, whole: bool = False) -> DataFrame:
+    """A model table with its declared columns; with ``whole``, a stored column
+    that is not declared is a mismatch too, so that none gets lost."""
     declared = TABLES.get(name) or OPTIONAL_TABLES[name]
     if check:
         stored = spark.read.format(fmt).load(path).schema
@@ -113,6 +115,8 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
             elif not compatible(fields[field.name], field.dataType):
                 problems.append(f"{field.name}: stored {fields[field.name].simpleString()}"
                                 f", declared {field.dataType.simpleString()}")
+        if whole:
+            problems += [f"undeclared column {column}" for column in fields if column not in declared.fieldNames()]
         if problems:
             raise SchemaMismatch(f"{name}: " + "; ".join(problems))
     return spark.read.schema(declared).format(fmt).load(path)

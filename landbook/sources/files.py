@@ -6,6 +6,9 @@ going through the JVM, and never delete anything.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -45,3 +48,24 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (fails if it already exists)."""
     fs, hpath = _fs(spark, path)
     fs.create(hpath, False).close()
+
+
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    """Give a folder its final name; fails if that name is taken."""
+    fs, source = _fs(spark, path)
+    target = _fs(spark, to)[1]
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(f"cannot rename {path} to {to}")
+
+
+def identity(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A short text that changes when any file under ``paths`` does (name, size or time of change)."""
+    digest = hashlib.sha256()
+    for path in sorted(paths):
+        fs, hpath = _fs(spark, path)
+        found, names = fs.listFiles(hpath, True), []
+        while found.hasNext():
+            status = found.next()
+            names.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+        digest.update("\n".join([path, *sorted(names)]).encode())
+    return digest.hexdigest()[:16]

@@ -1,16 +1,17 @@
 """Loading an export: declared schemas, key checks and quarantine.
 
-Each table is read with its declared schema (a stored type that differs
-fails the load before anything is written).  Rows with a null key are set
+Each table is read with its declared schema (a stored type that differs or a
+column that is not declared fails the load before anything is written).  Rows with a null key are set
 aside, and exact copies of a row load once with the other copies set aside,
 each with a reason.  Clean rows are written as typed Parquet tables that the
 reports read (``<table>.parquet`` under ``tables``, so ``Cadastre.read``
 opens a load directly); everything else passes unchanged, dirty text included.
 
-A load writes into ``<out>/attempt=<run>`` and marks the attempt complete
-with ``_SUCCESS`` only when every table is written.  Running it again after
-a completed load returns the same counts without writing anything; after an
-interrupted one, it loads again into a fresh attempt.
+A load writes into ``<out>/input=<identity>/attempt=<run>``, where the identity
+follows from the files of the export, and marks the attempt complete with
+``_SUCCESS`` only when every table is written.  Running it again after a
+completed load returns the same counts without writing anything; after an
+interrupted one, or for another export, it loads into a fresh attempt.
 """
 
 from __future__ import annotations
@@ -29,20 +30,31 @@ NULL_KEY = "null key"
 DUPLICATE = "duplicate row"
 
 
-def split_rows(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+#: Copies of a row are made in runs of at most this many.
+RUN = 10_000
+
+
+def repeated_keys(df: DataFrame) -> DataFrame:
+    """The ``t_id`` values that more than one row has, found from the key column alone."""
+    return df.where("t_id is not null").groupBy("t_id").agg(F.count("*").alias("n")).where("n > 1").select("t_id")
+
+
+def split_rows(df: DataFrame, repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(loaded, quarantined) rows of one table.
 
-    Grouping by every column finds exact copies in one shuffle; the count
-    per distinct row says how many copies to set aside.
+    Whole rows are compared only where their key repeats; ``repeated`` holds
+    those keys, stored, so that Spark knows how many there are.
     """
     cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
-    loaded = counted.where(F.col("t_id").isNotNull()).select(*cols)
-    copies = F.when(F.col("t_id").isNull(), F.col("__n")).otherwise(F.col("__n") - 1)
-    reason = F.when(F.col("t_id").isNull(), F.lit(NULL_KEY)).otherwise(F.lit(DUPLICATE))
-    quarantined = (counted.where(copies > 0)
-                   .withColumn("__copy", F.explode(F.sequence(F.lit(1), copies.cast("int"))))
-                   .select(*cols, reason.alias("reason")))
+    keyed = df.where("t_id is not null")
+    counted = keyed.join(repeated, "t_id", "left_semi").groupBy(*cols).agg(F.count("*").alias("__n"))
+    loaded = keyed.join(repeated, "t_id", "left_anti").select(*cols).unionByName(counted.select(*cols))
+    # Two steps keep each array short, however many copies there are.
+    copies = (counted.where("__n > 1")
+              .withColumn("__run", F.explode(F.expr(f"sequence(0L, (__n - 2) div {RUN})")))
+              .withColumn("__copy", F.explode(F.expr(f"sequence(1L, least({RUN}, __n - 1 - __run * {RUN}))"))))
+    quarantined = df.where("t_id is null").select(*cols, F.lit(NULL_KEY).alias("reason")).unionByName(
+        copies.select(*cols, F.lit(DUPLICATE).alias("reason")))
     return loaded, quarantined
 
 
@@ -51,13 +63,16 @@ def load_cadastre(spark: SparkSession, folder: str, out: str,
                   run_id: str | None = None) -> DataFrame:
     """Load the export in ``folder`` into ``out``; (table, read, loaded, quarantined)."""
     names = list(tables) if tables is not None else list(TABLES)
+    paths = {name: f"{folder.rstrip('/')}/{name}.{fmt}" for name in names}
+    out = f"{out.rstrip('/')}/input={files.identity(spark, paths.values())}"
     done = files.committed_attempt(spark, out)
     if done is None:
-        frames = {name: read_table(spark, f"{folder.rstrip('/')}/{name}.{fmt}", name, fmt=fmt)
-                  for name in names}
-        attempt = f"{out.rstrip('/')}/attempt={run_id or uuid.uuid4().hex[:12]}"
+        frames = {name: read_table(spark, path, name, fmt=fmt, whole=True) for name, path in paths.items()}
+        attempt = f"{out}/attempt={run_id or uuid.uuid4().hex[:12]}"
         for name, df in frames.items():
-            loaded, quarantined = split_rows(df)
+            keys = f"{attempt}/repeated/{name}"
+            repeated_keys(df).write.mode("errorifexists").parquet(keys)
+            loaded, quarantined = split_rows(df, spark.read.schema("t_id long").parquet(keys))
             loaded.write.mode("errorifexists").parquet(f"{attempt}/tables/{name}.parquet")
             quarantined.write.mode("errorifexists").parquet(f"{attempt}/quarantine/{name}")
         files.touch(spark, f"{attempt}/_SUCCESS")
@@ -85,7 +100,7 @@ def load_counts(spark: SparkSession, attempt: str, names: Iterable[str]) -> Data
                        "loaded", "quarantined")
 
 
-def loaded_tables(spark: SparkSession, out: str) -> str | None:
-    """Folder of the typed tables of the completed load under ``out``."""
-    done = files.committed_attempt(spark, out)
-    return None if done is None else f"{done}/tables"
+def loaded_tables(spark: SparkSession, out: str) -> list[str]:
+    """Folders of typed tables under ``out``, one for each export loaded there."""
+    done = [files.committed_attempt(spark, path) for path in files.list_dirs(spark, out, prefix="input=")]
+    return [f"{path}/tables" for path in done if path is not None]

@@ -276,6 +276,7 @@ def test_holder_choice_and_parcel_tenure(old):
     assert choice[("responsibility", 320)] == ("party", 202)
     mortgages = older_tenure.parcel_tenure(old, "mortgage").collect()
     assert [(r.parcel_id, r.record_id, r.code) for r in mortgages] == [(10, 330, "H1")]
+    assert all(r.sources is not None for r in mortgages)
 
 
 def test_physical_report_sources_characteristics_and_building_points(old):
