@@ -44,7 +44,7 @@ def territorial_summary(c: Cadastre) -> DataFrame:
     Names differ neither by case nor by surrounding white space.  A plot that
     lies in two municipalities counts in both, and once in the rows above.
     """
-    name = lambda column: F.lower(F.regexp_replace(column, r"^\\s+|\\s+$", "")).alias(column)
+    name = lambda column: F.lower(F.regexp_replace(column, r"^\s+|\s+$", "")).alias(column)
     parcels = c["lc_predio"].select("t_id", name("departamento"), name("municipio"), "avaluo_catastral")
     plots = c["lc_terreno"].select(F.col("t_id").alias("plot_id"), "area_terreno")
     links = plot_parcel_links(c).select("plot_id", "parcel_id").distinct()
