@@ -77,3 +77,13 @@ def test_counts_and_snapshot(spark, graph, tmp_path):
     assert tables["f"].count() == 2
     survivors = spark.read.parquet(snap + "/b")
     assert survivors.where(F.col("a_ref") == 1).count() == 0
+
+
+def test_failed_delete_leaves_no_readable_table(spark, graph, tmp_path):
+    tables, fks = graph
+    stops = tables["h"].withColumn("stop", F.raise_error(F.lit("stopped")).cast("string"))
+    out = tmp_path / "snapshot"
+    with pytest.raises(Exception, match="stopped"):
+        cascade.cascade_delete({**tables, "h": stops}, fks, seeds(spark, [("a", 1)]), str(out))
+    assert cascade.snapshot_path(spark, str(out)) is None
+    assert all(name.startswith("_") for name in os.listdir(out))
