@@ -3,14 +3,14 @@
 The normalised words of the items are put into a generalised suffix automaton.
 A document's words stream through it, which tells at every word how long a
 match with some item ends there.  Ten matching words, or a whole shorter item,
-are a hit.  The automaton is sent to every executor, so the size of the test
-sets is checked first; larger ones are applied part by part.
+are a hit.  Large sets of items are dealt into parts: the documents go through
+the automaton of one part after another, and the hits of all parts are united.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 #: Letters and digits, and everything outside ASCII, of lower-cased UTF-8.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-#: Words of benchmark items that one automaton may hold, in about 100 MB.
+#: Words of benchmark items that one automaton holds, in about 100 MB; a Python worker has one at a time.
 MOST_WORDS = 200_000
 FOUND = "n_words long, hits array<struct<first:int,last:int>>, items array<{item}>"
 
@@ -142,38 +142,72 @@ class SuffixAutomaton:
         return [tuple(h) for h in hits], items
 
 
-def automaton_of(benchmark: DataFrame, window: int, item_col: str, text_col: str) -> SuffixAutomaton:
-    """The automaton of all items; items without an id or without words take no part."""
-    text = F.col(text_col).cast("string")
-    items = benchmark.select(F.col(item_col).alias("item"), text.alias("text")).where(
-        "item is not null and text is not null")
-    # A word and what parts it from the next take two bytes at least.
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > 2 * MOST_WORDS and (size := items.agg(F.sum(F.size(F.split("text", "[^0-9A-Za-z\\x{80}-\\x{10FFFF}]+")))).first()[0]) > MOST_WORDS:
-        raise ValueError(f"the items have {size} words; apply parts of at most {MOST_WORDS} words one after another")
-    return SuffixAutomaton([(r["item"], words_of(r["text"])) for r in items.toLocalIterator()], window)
+def in_parts(items: Iterable[tuple[object, list[bytes]]], window: int, most: int) -> Iterator[list[tuple[object, bytes]]]:
+    """Items, their words joined by spaces, in parts of at most ``most`` words.
+
+    A longer item is cut into pieces that overlap, so that each of its windows
+    lies in one of them; no piece is shorter than a window.
+    """
+    part, size = [], 0
+    step = max(most - window, 0) + 1
+    for item, words in items:
+        for at in range(0, max(len(words) - window, 0) + 1, step):
+            piece = words[at : at + step + window - 1]
+            if part and size + len(piece) > most:
+                yield part
+                part, size = [], 0
+            part.append((item, b" ".join(piece)))
+            size += len(piece)
+    if part:
+        yield part
+
+
+def united(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Runs in order, those that overlap or touch as one."""
+    whole: list[tuple[int, int]] = []
+    for first, last in sorted(runs):
+        if whole and first <= whole[-1][1] + 1:
+            whole[-1] = (whole[-1][0], max(last, whole[-1][1]))
+        else:
+            whole.append((first, last))
+    return whole
 
 
 def found(text: Column, benchmark: DataFrame, window: int = 10, item_col: str = "item_id",
           text_col: str = "text") -> Column:
     """A struct for a text column: n_words, hits (runs of hit words, from 0) and items with a hit.
 
-    Null and empty texts have no words and no hits.
+    Null and empty texts have no words and no hits.  Items without an id or
+    without words take no part.
     """
-    shared = benchmark.sparkSession.sparkContext.broadcast(automaton_of(benchmark, window, item_col, text_col))
+    items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).cast("string").alias("text")).where(
+        "item is not null and text is not null")
+    words = ((r["item"], words_of(r["text"])) for r in items.toLocalIterator())
+    parts = [*map(benchmark.sparkSession.sparkContext.broadcast,
+                  in_parts((i for i in words if i[1]), window, MOST_WORDS))]
     kind = benchmark.schema[item_col].dataType.simpleString()
 
     @F.pandas_udf(FOUND.format(item=kind))
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        automaton = shared.value
+        automaton = held = None
         for texts in batches:
-            rows = []
-            for t in texts:
-                words = words_of(t)
-                hits, items = automaton.scan(words)
-                rows.append((len(words), [{"first": a, "last": b} for a, b in hits],
-                             sorted({automaton.ids[k] for k in items})))
-            yield pd.DataFrame(rows, columns=["n_words", "hits", "items"])
+            sizes = [0] * len(texts)
+            hits: list[list[tuple[int, int]]] = [[] for _ in sizes]
+            ids: list[set] = [set() for _ in sizes]
+            for part in parts or [None]:
+                if automaton is None or held is not part:
+                    automaton = None  # frees the last part's before the next is built
+                    automaton = SuffixAutomaton([(i, t.split()) for i, t in part.value] if part else [], window)
+                    held = part
+                for k, t in enumerate(texts):
+                    words = words_of(t)
+                    runs, numbers = automaton.scan(words)
+                    sizes[k] = len(words)
+                    hits[k] += runs
+                    ids[k].update(automaton.ids[n] for n in numbers)
+            yield pd.DataFrame({"n_words": sizes,
+                                "hits": [[{"first": a, "last": b} for a, b in united(h)] for h in hits],
+                                "items": [*map(sorted, ids)]})
 
     return scan(text.cast("string"))
 
