@@ -4,11 +4,11 @@ Strings of 20 or more characters of a code alphabet are tested.  Their encoding
 is inferred from the characters in use.  A string stays a suspect if it passes
 for random under it: uniform letters (chi-squared), as many runs of the upper
 and lower half of the alphabet as chance gives, and no correlation between
-neighbours.  Ordinary text rarely changes between small letters, capitals,
-digits and signs, so the number of such changes gives each suspect the chance
-that ordinary text looks like it.  The Benjamini-Hochberg procedure over all
-strings tested in a text, weighted by length, then bounds the share of false
-finds among the spans reported.
+neighbours.  How much less likely its pairs of neighbours are in ordinary text
+than in random strings of the encoding bounds the chance that ordinary text
+looks like it.  The Benjamini-Hochberg procedure over all strings tested in a
+text, weighted by length, then bounds the share of false finds among the spans
+reported.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -34,17 +35,33 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/
 ENCODINGS = (
     ("hex", "0123456789abcdef"),
     ("hex upper", "0123456789ABCDEF"),
+    ("small letters", "abcdefghijklmnopqrstuvwxyz"),
+    ("capitals", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     ("base32", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     ("base36", "0123456789abcdefghijklmnopqrstuvwxyz"),
     ("base36 upper", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    ("letters", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     ("base62", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     ("base64", "+/-_0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
 )
 ENCODINGS = tuple((name, {c: i for i, c in enumerate(alphabet)}) for name, alphabet in ENCODINGS)
 #: A string is not random if one test gives a smaller chance.
 LEAST_CHANCE = 0.001
-#: Chance that ordinary text changes between kinds of character from one to the next.
-CHANGE = 0.1
+#: Assumed shares of small letters, capitals, digits and signs after each of them in names, paths and words.
+NEXT_KIND = ((0.90, 0.02, 0.02, 0.06), (0.40, 0.50, 0.02, 0.08), (0.10, 0.05, 0.70, 0.15), (0.70, 0.15, 0.10, 0.05))
+#: Half bits (base 36) that each letter, a to z, costs after a row's letter in words of European languages:
+#: pairs in the pieces of a public multilingual vocabulary, frequent pieces counting more.
+LETTER_PAIRS = (
+    "ga89geaf9hc696ham686bbegbf 6dge4fhi8ck5gg6hk7ad6hkkak 7jbh6jk69m89hh5gk9e6akmlei "
+    "7gha3hdj5ijcee7hl99e9ehibj 9f97bcchdkh896fcd568gbdaej 7igg67gj5kj9hf5gj7d88kiidk "
+    "8hhg4gb67lj9e88gl6ac8jkkck 5fgg3jjj6lkefc6hlaf7blilck ac798b9jhhe8947cia77hanfmd "
+    "5gfe4gffbfdffd5eee9f5gggfg 8fgg3gde5ifbe89gic7acgeich 6gh94dhk6me6gg7emha9afin8n "
+    "59gf4hhk7mke9e76lgbfaklkcm 8k866d5i9idegb9hlh75cdlldj dba9eccgcjc884a9o6997b9gfk "
+    "6kgf5jg99mj7gh68m5a89kljdm egffegfffggafcfdeced1fggfg 7hba4gbi6ocdaa6flb88bdilaj "
+    "9i9h5gh87nccde89hg748jendi 7jdh4hk65nldfg8go7999jfi9j aa9a8daiakh786han566ihkghi "
+    "5jhh2jij5kjgfh8ikffggjkkfk 5ihf5ii66jheh86gj9afejdifj 8e7e7bgc7ggfcfd4gfe4degbbg "
+    "acbc6gfh9hh88866hc59ghdffg 6efd2ffe7feeec7ffeeb9fbf99"
+).split()
 FALSE_SHARE = 0.01
 REPLACEMENT = "[secret]"
 
@@ -91,23 +108,43 @@ def kind_of(character: str) -> int:
     return 0 if character.islower() else 1 if character.isupper() else 2 if character.isdigit() else 3
 
 
-def chance_of_text(string: str) -> float:
-    """Chance that ordinary text changes between kinds of character as often as the string."""
-    kinds = [*map(kind_of, string)]
-    n, seen = len(kinds) - 1, sum(a != b for a, b in zip(kinds, kinds[1:]))
-    return sum(math.comb(n, k) * CHANGE**k * (1 - CHANGE) ** (n - k) for k in range(seen, n + 1)) if n < 500 else \
-        math.erfc((seen - n * CHANGE) / math.sqrt(2 * n * CHANGE * (1 - CHANGE))) / 2
+def pair_costs() -> dict[tuple[str, str], float]:
+    """Bits that a character costs after another in ordinary text."""
+    characters = ENCODINGS[-1][1]
+    among = Counter(map(kind_of, characters))
+    costs = {}
+    for a in characters:
+        for b in characters:
+            costs[a, b] = -math.log2(NEXT_KIND[kind_of(a)][kind_of(b)])
+            if a.isalpha() and b.isalpha():
+                costs[a, b] += int(LETTER_PAIRS[ord(a.lower()) - 97][ord(b.lower()) - 97], 36) / 2
+            else:
+                costs[a, b] += math.log2(among[kind_of(b)])
+    return costs
 
 
-def looks_random(string: str) -> bool:
-    """Whether the string passes all tests under the smallest encoding that has its characters."""
+PAIR_COSTS = pair_costs()
+
+
+def chance_of_text(string: str, size: int) -> float:
+    """Bound on the chance that ordinary text looks as random as the string, in an encoding of ``size`` symbols.
+
+    Something that is t times likelier in random strings than in ordinary text
+    comes up in ordinary text with a chance of 1 / t at most, for each encoding
+    that could have been inferred.
+    """
+    text = math.log2(len(ENCODINGS[-1][1])) + sum(map(PAIR_COSTS.__getitem__, pairwise(string)))
+    return 2.0 ** min(0.0, math.log2(len(ENCODINGS)) + len(string) * math.log2(size) - text)
+
+
+def chance(string: str) -> float:
+    """chance_of_text under the smallest encoding that has the characters; 1 if a test finds the string not random."""
     used = set(string)
-    for _, places in ENCODINGS:
-        if used <= places.keys():
-            values = [places[c] for c in string]
-            return min(uniformity(values, len(places)), runs(values, len(places)),
-                       serial_correlation(values)) >= LEAST_CHANCE
-    return False
+    places = next(places for _, places in ENCODINGS if used <= places.keys())
+    values, size = [places[c] for c in string], len(places)
+    if min(uniformity(values, size), runs(values, size), serial_correlation(values)) < LEAST_CHANCE:
+        return 1.0
+    return chance_of_text(string, size)
 
 
 def random_spans(text: str) -> list[tuple[int, int]]:
@@ -117,14 +154,12 @@ def random_spans(text: str) -> list[tuple[int, int]]:
         return []
     total = sum(b - a for a, b in tested)
     # Longer strings say more: a string's chance is weighed by its share of the length.
-    judged = sorted(
-        ((chance_of_text(text[a:b]) * total / ((b - a) * len(tested)) if looks_random(text[a:b]) else 1.0), a, b)
-        for a, b in tested)
+    judged = sorted((chance(text[a:b]) * total / ((b - a) * len(tested)), a, b) for a, b in tested)
     found = 0
-    for rank, (chance, _, _) in enumerate(judged, 1):
-        if chance <= FALSE_SHARE * rank / len(judged):
+    for rank, (weighed, _, _) in enumerate(judged, 1):
+        if weighed <= FALSE_SHARE * rank / len(judged):
             found = rank
-    return sorted((a, b) for chance, a, b in judged[:found])
+    return sorted((a, b) for _, a, b in judged[:found])
 
 
 def find(text: str) -> list[tuple[int, int, int]]:
