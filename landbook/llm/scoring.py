@@ -2,7 +2,7 @@
 
 Hidden states emit word classes (by word ending), a class emits its words by
 their corpus counts.  Baum-Welch counts of every partition are added up to
-train the states, and the scaled forward recursion gives the exact likelihood
+train the states, round by round until the likelihood settles, and the scaled forward recursion gives the exact likelihood
 of a text.
 
 Documents are kept in blocks, each a row with a dictionary of its own.  Only
@@ -31,8 +31,10 @@ STATES = 8
 BLOCK_BYTES = 16 << 20
 #: Tokens that a forward-backward pass holds at once; longer texts are cut for training only.
 PASS_TOKENS = 400_000
-#: Texts on which the states are found before the passes over the whole corpus.
-FIRST_TEXTS = 400
+#: Steps after which a forward-backward pass scales its probabilities.
+SCALED = 16
+#: Training ends when a round raises the log likelihood by no more than this share.
+SETTLED = 1e-5
 END = b""
 
 
@@ -107,19 +109,12 @@ class States:
         move, emit = move.reshape(STATES, STATES), emit.reshape(CLASSES, STATES)
         return States(first / first.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))
 
-    def forward(self, texts: list[np.ndarray], keep: bool = False):
-        """Log likelihood of class sequences, longest first; with keep also all scaled steps.
+    def forward(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Log likelihood of class sequences, longest first.
 
         At each step only the texts that are long enough take part.
         """
-        sizes = np.array([*map(len, texts)])
-        logs = np.zeros(len(texts))
-        active = len(texts) - np.searchsorted(sizes[::-1], np.arange(sizes[0]), side="right")
-        starts = np.cumsum(active) - active
-        column = np.empty(sizes.sum(), "int64")
-        for k, text in enumerate(texts):
-            column[starts[: len(text)] + k] = text
-        alphas = np.empty((len(column), STATES)) if keep else None
+        column, starts, active = by_step(texts)
         scales = np.empty(len(column))
         alpha = None
         for start, n in zip(starts, active):
@@ -128,32 +123,61 @@ class States:
             scale = alpha.sum(1)
             alpha /= scale[:, None]
             scales[start : start + n] = scale
-            if keep:
-                alphas[start : start + n] = alpha
         scales_log = np.log(scales)
-        for k in range(len(texts)):
-            logs[k] = scales_log[starts[: sizes[k]] + k].sum()
-        return (logs, column, starts, active, alphas, scales) if keep else logs
+        return np.array([scales_log[starts[: len(text)] + k].sum() for k, text in enumerate(texts)])
 
     def expected(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Baum-Welch counts of class sequences, longest first, as one flat array."""
-        _, column, starts, active, alphas, scales = self.forward(texts, keep=True)
-        move = np.zeros((STATES, STATES))
-        beta = np.ones((active[-1], STATES))
-        for t in range(len(starts) - 1, -1, -1):
-            start, n = starts[t], active[t]
-            if n > len(beta):  # texts that end here
-                beta = np.concatenate([beta, np.ones((n - len(beta), STATES))])
-            if t:
-                onward = self.emit[column[start : start + n]] * beta / scales[start : start + n, None]
-                before = starts[t - 1]
-                move += alphas[before : before + n].T @ onward
-                following = onward @ self.move.T
-            alphas[start : start + n] *= beta
-            if t:
-                beta = following
-        emit = np.stack([np.bincount(column, alphas[:, s], CLASSES) for s in range(STATES)], 1)
-        return np.concatenate([alphas[: active[0]].sum(0), (move * self.move).ravel(), emit.ravel()])
+        """Baum-Welch counts of class sequences, longest first, as one flat array, and last their log likelihood.
+
+        Probabilities are relative to a class's mean over the states and
+        scaled every SCALED steps, which keeps them in range.
+        """
+        column, starts, active = by_step(texts)
+        mean = self.emit.mean(1)
+        emit = (self.emit / mean[:, None])[column]
+        alphas, betas, scales = np.empty_like(emit), np.ones_like(emit), np.ones(len(column))
+        np.multiply(emit[: active[0]], self.first, out=alphas[: active[0]])
+        for t in range(1, len(starts)):
+            start, n, before = starts[t], active[t], starts[t - 1]
+            alpha = np.matmul(alphas[before : before + n], self.move, out=alphas[start : start + n])
+            alpha *= emit[start : start + n]
+            if t % SCALED == 0:
+                scales[start : start + n] = alpha.sum(1)
+                alpha /= scales[start : start + n, None]
+        back = np.ascontiguousarray(self.move.T)
+        for t in range(len(starts) - 1, 0, -1):
+            start, n, before = starts[t], active[t], starts[t - 1]
+            onward = emit[start : start + n]
+            onward *= betas[start : start + n]
+            if t % SCALED == 0:
+                # The scale of a step's betas is the same in all that is divided below.
+                total = onward.sum(1)[:, None]
+                onward /= total
+                betas[start : start + n] /= total
+            np.matmul(onward, back, out=betas[before : before + n])
+        betas *= alphas
+        whole = betas.sum(1)
+        betas /= whole[:, None]
+        last = np.array([starts[len(text) - 1] + k for k, text in enumerate(texts)])
+        log = np.log(alphas[last].sum(1)).sum() + np.log(scales).sum() + np.log(mean)[column].sum()
+        # The row of the same text one step before.
+        later = np.arange(active[0], len(column))
+        earlier = alphas[later - np.repeat(active[:-1], active[1:])]
+        earlier /= (whole * scales)[active[0] :, None]
+        move = earlier.T @ emit[active[0] :] * self.move
+        uses = np.stack([np.bincount(column, of_state, CLASSES) for of_state in np.ascontiguousarray(betas.T)], 1)
+        return np.concatenate([betas[: active[0]].sum(0), move.ravel(), uses.ravel(), [log]])
+
+
+def by_step(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first classes of all texts, then the second ones and so on; where each step starts, and its texts."""
+    sizes = np.array([*map(len, texts)])
+    active = len(texts) - np.searchsorted(sizes[::-1], np.arange(sizes[0]), side="right")
+    starts = np.cumsum(active) - active
+    column = np.empty(sizes.sum(), "int64")
+    for k, text in enumerate(texts):
+        column[starts[: len(text)] + k] = text
+    return column, starts, active
 
 
 def in_passes(texts: list[np.ndarray], cut: bool) -> Iterator[list[int] | list[np.ndarray]]:
@@ -176,11 +200,11 @@ def class_texts(tokens: pa.Scalar, sizes: pa.Scalar, classes: pa.Scalar) -> list
     return np.split(flat, np.cumsum(np.frombuffer(sizes.as_py(), "int32"))[:-1])
 
 
-def train(corpus: DataFrame, passes: int = 2) -> States:
-    """Find the states on a few texts, then re-estimate them on all texts to learn from."""
+def train(corpus: DataFrame, settled: float = SETTLED) -> States:
+    """Baum-Welch rounds over all texts to learn from, from random states until the likelihood settles."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(STATES + STATES**2 + CLASSES * STATES)
+        total = np.zeros(STATES + STATES**2 + CLASSES * STATES + 1)
         for batch in batches:
             for tokens, sizes, classes, learn in zip(*batch.columns):
                 texts = [t for t, use in zip(class_texts(tokens, sizes, classes), learn.as_py()) if use]
@@ -188,25 +212,23 @@ def train(corpus: DataFrame, passes: int = 2) -> States:
                     total += shared.value.expected(group)
         yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], ["at", "n"])
 
-    states = States.random()
-    first: list[np.ndarray] = []
-    some = corpus.select(
-        F.slice("learn", 1, FIRST_TEXTS).alias("learn"), "sizes", "tokens", "classes").limit(1).toArrow()
-    for batch in some.to_batches():
-        for learn, sizes, tokens, classes in zip(*batch.columns):
-            first += [t[:2000] for t, use in zip(class_texts(tokens, sizes, classes), learn.as_py()) if use]
-    for _ in range(25 if first else 0):
-        states = States.from_counts(sum(states.expected(g) for g in in_passes(first, cut=True)))
-    for _ in range(passes if first else 0):
+    states, before = States.random(), -np.inf
+    while True:
         shared = corpus.sparkSession.sparkContext.broadcast(states)
         rows = (corpus.select("tokens", "sizes", "classes", "learn").mapInArrow(counts, "at int, n double")
                 .groupBy("at").agg(F.sum("n").alias("n")).toPandas().sort_values("at"))
-        states = States.from_counts(rows["n"].to_numpy())
-    return states
+        shared.unpersist()
+        *total, log = rows["n"].to_numpy() if len(rows) else [0.0]
+        if not log:  # nothing to learn from
+            return states
+        states = States.from_counts(np.array(total))
+        if log - before <= settled * abs(log):
+            return states
+        before = log
 
 
 def score(docs: DataFrame, learn_from: str, id_col: str = "doc_id", text_col: str = "text",
-          passes: int = 2) -> DataFrame:
+          settled: float = SETTLED) -> DataFrame:
     """One row per row of docs: id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
     learn_from is an SQL condition for rows to learn from; rows for which it
@@ -218,7 +240,7 @@ def score(docs: DataFrame, learn_from: str, id_col: str = "doc_id", text_col: st
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
                        F.coalesce(F.expr(learn_from), F.lit(False)).alias("learn"))
     corpus = stored(blocks(rows).withColumn("block", F.monotonically_increasing_id()), "scoring-blocks")
-    states = train(corpus, passes)
+    states = train(corpus, settled)
 
     # Every word once per block; summing over a word's rows gives its corpus count.
     same = Window.partitionBy("word")
