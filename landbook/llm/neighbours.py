@@ -30,7 +30,7 @@ class Settings:
     """sample: vectors that the codebooks are fitted to at most.
 
     visit: share of the indexed vectors that a query is compared with at
-    least.  Vectors without clusters need about half for a recall of 0.9,
+    least, and never with fewer than give all neighbours asked for.  Vectors without clusters need about half for a recall of 0.9,
     clustered ones far less.
     """
 
@@ -122,7 +122,8 @@ def nearest(vectors: DataFrame, queries: str, k: int = 10, s: Settings = Setting
     entries = stored(fine.distinct().withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
                      .select("id", "v", cell("v").alias("cell")), "neighbours-index")
     held = {r["cell"]: r["count"] for r in entries.groupBy("cell").count().collect()}
-    enough = s.visit * sum(held.values())
+    # A query may meet itself among the vectors of its cells.
+    enough = max(s.visit * sum(held.values()), k + 1)
     slices = {c: -(-n // SLICE) for c, n in held.items()}
 
     @F.pandas_udf("array<struct<cell:int,slice:int>>")
