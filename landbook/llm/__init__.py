@@ -13,4 +13,7 @@ applies them to the tables of a folder with production parameters:
 * ``decontamination`` - benchmark passages in documents
 * ``secrets``         - credentials in text
 * ``scoring``         - hidden Markov language model
+* ``prefix_trie``     - first turns that conversations share
+* ``filter_audit``    - overlap of text filters in every order
+* ``line_frequency``  - lines that a host repeats, and repetition in a text
 """

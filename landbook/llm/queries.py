@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landbook.llm import (decontamination, jaccard_join, language, neighbours, packing, scoring, secrets,
-                          token_counts, toxicity, warc)
+from landbook.llm import (decontamination, filter_audit, jaccard_join, language, line_frequency, neighbours, packing,
+                          scoring, secrets, token_counts, toxicity, warc)
 from landbook.session import checkpoint_dir
 
 #: Sequence length of the model that is trained on the corpus.
@@ -117,3 +117,13 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a language model learned outside one of seven folds."""
     return scoring.score(table(spark, folder, "documents"),
                          "pmod(crc32(cast(cast(doc_id as string) as binary)), 7) != 2")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source in every order."""
+    return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document, and whether it keeps enough text without lines that its source repeats."""
+    return line_frequency.line_rules(table(spark, folder, "documents"))
