@@ -119,7 +119,7 @@ def test_line_rules_count_like_brute_force(spark):
 def test_lines_of_a_host_are_removed_and_depleted_documents_rejected(spark):
     letters = str.maketrans("0123456789", "abcdefghij")
     own = lambda i, n: " ".join(f"{i}x{k}".translate(letters) for k in range(n))
-    menu = "Home About  Page " + "link " * 40
+    menu = "Home About  Page " + own(999, 40)
     rows = [(i, f"{menu.replace('Page', f'page {i}')}\n{own(i, 60)}\n\nend {own(i, 3)}", "a") for i in range(12)]
     rows += [(50 + i, f"{menu} {i}\n{own(i, 20)}", "a") for i in range(3)]
     rows += [(70, f"{menu} 1\n{own(70, 20)}", "b"), (71, f"{own(71, 60)}", None)]
