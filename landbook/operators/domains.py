@@ -4,7 +4,7 @@ A code-list table (``t_id``, ``ilicode``, ``dispname``) maps a code to its
 display name.  Depending on how a table stores its codes, a value matches the
 code list by id (``t_id``) or by code text (``ilicode``); an unknown code
 decodes to null.  Code lists are small and bounded by the model, not by the
-data; the join is left to adaptive execution, which broadcasts them.
+data.
 
 Column metadata (``t_ili2db_column_prop``: tablename, columnname, setting)
 gives the measurement unit of a column.  A report appends it to the label
@@ -15,29 +15,66 @@ not depend on row order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
-def decode_domain(df: DataFrame, column: str, domain: DataFrame, match: str = "t_id",
-                  keep_code: str | None = None) -> DataFrame:
-    """``df`` with ``column`` replaced by the display name of its code.
+#: A longer list is joined instead of looked up in place.
+LONGEST_LIST = 500
+
+
+def decode_domains(df: DataFrame, lists: Mapping[str, DataFrame], match: str = "t_id",
+                   keep_codes: Mapping[str, str] | None = None) -> DataFrame:
+    """``df`` with each column of ``lists`` replaced by the display name of its code.
 
     ``match`` is the code-list column the stored value is compared with
-    (``t_id`` or ``ilicode``).  ``keep_code`` names a new column that keeps
-    the code text (``ilicode``), for tests such as "is this a legal entity".
-    A code listed twice takes its smallest display name, so rows never repeat.
+    (``t_id`` or ``ilicode``).  ``keep_codes`` maps a column to a new one that
+    keeps the code text (``ilicode``), for tests such as "is this a legal
+    entity".  A code listed twice takes its smallest display name, so rows
+    never repeat.
+
+    All lists are read in one job, and codes are looked up in the expression
+    itself: no shuffle, and no task gets all rows of a common code.
     """
-    names = (domain.where(F.col(match).isNotNull())
-             .groupBy(F.col(match).alias("__code"))
-             .agg(F.min("dispname").alias("__name"), F.min("ilicode").alias("__ili")))
-    joined = df.join(names, df[column] == names["__code"], "left")
-    out = joined.withColumn(column, F.col("__name"))
-    if keep_code is not None:
-        out = out.withColumn(keep_code, F.col("__ili"))
-    return out.drop("__code", "__name", "__ili")
+    keep = dict(keep_codes or {})
+    named = {column: domain.where(F.col(match).isNotNull()).groupBy(F.col(match).alias("code")).agg(
+        F.min("dispname").alias("name"), F.min("ilicode").alias("ilicode")) for column, domain in lists.items()}
+    found: dict[str, list[Row]] = {column: [] for column in lists}
+    for row in reduce(DataFrame.unionByName, [
+            names.limit(LONGEST_LIST + 1).select(F.lit(column).alias("column"), F.col("code").cast("string"), "name", "ilicode")
+            for column, names in named.items()]).collect():
+        found[row["column"]].append(row)
+    for column, rows in found.items():
+        if len(rows) > LONGEST_LIST:
+            names = named[column].select(F.col("code").alias("__code"), F.col("name").alias("__name"),
+                                         F.col("ilicode").alias("__ili"))
+            df = df.join(names, df[column] == names["__code"], "left")
+            name, code = F.col("__name"), F.col("__ili")
+        else:
+            name, code = (_lookup(column, df.schema[column].dataType, [(r["code"], r[of]) for r in rows])
+                          for of in ("name", "ilicode"))
+        if column in keep:
+            df = df.withColumn(keep[column], code)
+        df = df.withColumn(column, name).drop("__code", "__name", "__ili")
+    return df
+
+
+def _lookup(column: str, kind: DataType, pairs: list[tuple[str, str | None]]) -> Column:
+    """The text that belongs to the column's value, null for an unknown one."""
+    if not pairs:
+        return F.lit(None).cast("string")
+    entries = [F.lit(value).cast(to) for pair in pairs for value, to in zip(pair, (kind, "string"))]
+    return F.try_element_at(F.create_map(*entries), F.col(column))
+
+
+def decode_domain(df: DataFrame, column: str, domain: DataFrame, match: str = "t_id",
+                  keep_code: str | None = None) -> DataFrame:
+    """``decode_domains`` for one column."""
+    return decode_domains(df, {column: domain}, match, {} if keep_code is None else {column: keep_code})
 
 
 def column_units(props: DataFrame) -> DataFrame:

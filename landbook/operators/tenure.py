@@ -87,7 +87,8 @@ def share_percent_table(c: Cadastre) -> DataFrame:
 def party_profile(c: Cadastre) -> DataFrame:
     """Document label and value, and the kind label and value of each party."""
     p = c["lc_interesado"]
-    entity = F.col("tipo") == F.lit(LEGAL_ENTITY)
+    # Decoded parties keep the code beside its display name.
+    entity = F.col("tipo_ilicode" if "tipo_ilicode" in p.columns else "tipo") == F.lit(LEGAL_ENTITY)
     entity = F.coalesce(entity, F.lit(False))
     return p.select(
         F.col("t_id").alias("party_id"), F.col("nombre").alias("name"),
@@ -181,17 +182,28 @@ def parcel_records(c: Cadastre, kind: str) -> DataFrame:
 
 # -- JSON text nodes of the legal report ------------------------------------------
 
+CONTACT_FIELDS = [("Teléfono 1", "telefono1"), ("Teléfono 2", "telefono2"),
+                  ("Domicilio notificación", "domicilio_notificacion"),
+                  ("Correo electrónico", "correo_electronico")]
+
+
 def contact_lists(c: Cadastre) -> DataFrame:
-    """(party_id, contacts): JSON list with the party's one contact node, or []."""
+    """(party_id, contacts): JSON list of every party's contact nodes.
+
+    Contacts come from the contact table; where there is none, from the party
+    itself, which then has at most one.
+    """
+    attrs = lambda held: J.obj([(label, F.col(name) if name in held else F.lit(None).cast("string"))
+                                for label, name in CONTACT_FIELDS])
     p = c["lc_interesado"]
+    if c.has("lc_interesadocontacto"):
+        rows = c["lc_interesadocontacto"].where("lc_interesado is not null")
+        nodes = rows.select(F.col("lc_interesado").alias("party_id"), F.col("t_id").alias("n_id"),
+                            J.node_text(F.col("t_id"), attrs(rows.columns)).alias("n"))
+        lists = nesting.nest(nodes, "party_id", "n", "contacts", text=True)
+        return nesting.attach(p.select(F.col("t_id").alias("party_id")), lists, "party_id", "contacts", text=True)
     has = p["telefono1"].isNotNull() | p["correo_electronico"].isNotNull()
-    attrs = J.obj([
-        ("Teléfono 1", F.col("telefono1")),
-        ("Teléfono 2", F.lit(None).cast("string")),
-        ("Domicilio notificación", F.lit(None).cast("string")),
-        ("Correo electrónico", F.col("correo_electronico")),
-    ])
-    node = J.node_text(F.col("t_id"), attrs)
+    node = J.node_text(F.col("t_id"), attrs(p.columns))
     return p.select(F.col("t_id").alias("party_id"),
                     F.when(has, F.concat(F.lit("["), node, F.lit("]"))).otherwise(F.lit("[]"))
                     .alias("contacts"))

@@ -7,15 +7,20 @@ filters) and a file whose types differ from the declaration is rejected.
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField, StructType
 
+from landbook.operators.domains import decode_domains
+from landbook.sources import files
 from landbook.sources.schemas import (
+    CODE_LISTS,
     COLUMN_PROPS,
     COLUMN_PROPS_SCHEMA,
+    KEPT_CODES,
     OPTIONAL_TABLES,
     TABLES,
     compatible,
@@ -32,14 +37,19 @@ class Cadastre:
     ``units`` maps (table, column) to a unit text such as ``m2``; a report
     appends `` [m2]`` to the label of that column's field.  A column without a
     unit keeps its bare label.
+
+    A coded column that holds ids is decoded to display names when its table
+    is first used; one that holds text is left as it is.  ``openers`` give
+    tables that are only read when they are used.
     """
 
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame],
                  units: Mapping[tuple[str, str], str] | None = None,
-                 paths: Mapping[str, tuple[str, str, bool]] | None = None):
+                 openers: Mapping[str, Callable[[], DataFrame]] | None = None):
         self.spark = spark
         self._tables = dict(tables)
-        self._paths = dict(paths or {})
+        self._openers = dict(openers or {})
+        self._decoded: dict[str, DataFrame] = {}
         self.units = dict(units or {})
 
     # -- construction -------------------------------------------------------
@@ -50,43 +60,68 @@ class Cadastre:
 
         Tables are opened on first use.  With ``check`` the stored schema of
         a table is then compared with the declared one (a metadata-only read)
-        and a mismatch raises ``SchemaMismatch``.  The optional column metadata table is read when
-        present and collected: it has one row per model column, so its size is
+        and a mismatch raises ``SchemaMismatch``.  Optional tables, code lists
+        among them, are taken when present.  The optional column metadata table is
+        collected: it has one row per model column, so its size is
         bounded by the schema, not by the data.
         """
-        names = list(tables) if tables is not None else list(TABLES)
-        paths = {name: (f"{folder.rstrip('/')}/{name}.{fmt}", fmt, check) for name in names}
-        if tables is None:
-            for name in OPTIONAL_TABLES:
-                path = f"{folder.rstrip('/')}/{name}.{fmt}"
-                if _exists(spark, path):
-                    paths[name] = (path, fmt, check)
+        folder = folder.rstrip("/")
+        present = files.names(spark, folder)
+        names = list(TABLES) + [n for n in OPTIONAL_TABLES if f"{n}.{fmt}" in present] if tables is None else list(tables)
+        openers = {name: partial(read_table, spark, f"{folder}/{name}.{fmt}", name, fmt=fmt, check=check)
+                   for name in names}
         units = {}
-        props_path = f"{folder.rstrip('/')}/{COLUMN_PROPS}.{fmt}"
-        if _exists(spark, props_path):
-            props = spark.read.schema(COLUMN_PROPS_SCHEMA).format(fmt).load(props_path)
-            units = column_units_map(props)
-        return cls(spark, {}, units, paths)
+        if f"{COLUMN_PROPS}.{fmt}" in present:
+            units = column_units_map(
+                spark.read.schema(COLUMN_PROPS_SCHEMA).format(fmt).load(f"{folder}/{COLUMN_PROPS}.{fmt}"))
+        return cls(spark, {}, units, openers)
+
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, namespace: str) -> "Cadastre":
+        """The model tables that a namespace of the session's catalogs holds.
+
+        ``namespace`` is a database name, with its catalog before it if that is
+        not the current one.  Tables are opened, and their columns compared with the
+        declared ones, on first use.
+        """
+        held = {row["tableName"].lower() for row in spark.sql(f"SHOW TABLES IN {namespace}").collect()}
+        openers = {name: partial(catalog_table, spark, f"{namespace}.{name}", name)
+                   for name in [*TABLES, *OPTIONAL_TABLES] if name in held}
+        units = column_units_map(spark.table(f"{namespace}.{COLUMN_PROPS}")) if COLUMN_PROPS in held else {}
+        return cls(spark, {}, units, openers)
 
     # -- access ---------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
-        """The table's DataFrame; a table given by path is read (and its
+        """The table's DataFrame with readable codes; it is opened (and its
         schema checked) on first use, so a report touches only its tables."""
-        if name not in self._tables:
-            if name not in self._paths:
-                raise KeyError(f"table {name!r} is not loaded")
-            path, fmt, check = self._paths[name]
-            self._tables[name] = read_table(self.spark, path, name, fmt=fmt, check=check)
-        return self._tables[name]
+        if name not in self._decoded:
+            if name not in self._tables:
+                if name not in self._openers:
+                    raise KeyError(f"table {name!r} is not loaded")
+                self._tables[name] = self._openers[name]()
+            self._decoded[name] = self._with_names(name, self._tables[name])
+        return self._decoded[name]
 
     __getitem__ = table
 
+    def _with_names(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` with the ids of its coded columns replaced by display names."""
+        coded = {column: code_list for column, code_list in CODE_LISTS.get(name, {}).items()
+                 if column in df.columns and isinstance(df.schema[column].dataType, IntegralType)}
+        missing = sorted({code_list for code_list in coded.values() if not self.has(code_list)})
+        if missing:
+            raise KeyError(f"{name} holds code ids, but these code lists are not loaded: {', '.join(missing)}")
+        if not coded:
+            return df
+        keep = {column: code for column, code in KEPT_CODES.get(name, {}).items() if column in coded}
+        return decode_domains(df, {column: self[code_list] for column, code_list in coded.items()}, keep_codes=keep)
+
     def has(self, name: str) -> bool:
-        return name in self._tables or name in self._paths
+        return name in self._tables or name in self._openers
 
     @property
     def names(self) -> list[str]:
-        return list(dict.fromkeys([*self._paths, *self._tables]))
+        return list(dict.fromkeys([*self._openers, *self._tables]))
 
     def label(self, text: str, table: str, column: str) -> str:
         """``text`` with the column's unit appended as `` [unit]``, if any."""
@@ -95,33 +130,49 @@ class Cadastre:
 
     def with_tables(self, **frames: DataFrame) -> "Cadastre":
         """A copy with some tables replaced, e.g. by a filtered version."""
-        merged = dict(self._tables)
-        merged.update(frames)
-        return Cadastre(self.spark, merged, self.units, self._paths)
+        return Cadastre(self.spark, {**self._tables, **self._decoded, **frames}, self.units, self._openers)
+
+
+def declared_columns(name: str, stored: StructType, whole: bool = False) -> StructType:
+    """The declared columns of a table, as they are stored; raises ``SchemaMismatch`` if they differ.
+
+    A coded column may hold ids instead of text.  With ``whole``, a stored
+    column that is not declared is a mismatch too, so that none gets lost.
+    """
+    fields = {f.name: f.dataType for f in stored.fields}
+    problems, columns = [], []
+    for field in (TABLES.get(name) or OPTIONAL_TABLES[name]).fields:
+        kind = fields.get(field.name)
+        if kind is None:
+            problems.append(f"missing column {field.name}")
+        elif field.name in CODE_LISTS.get(name, {}) and isinstance(kind, IntegralType):
+            field = StructField(field.name, kind)
+        elif not compatible(kind, field.dataType):
+            problems.append(f"{field.name}: stored {kind.simpleString()}, declared {field.dataType.simpleString()}")
+        columns.append(field)
+    if whole:
+        declared = {field.name for field in columns}
+        problems += [f"undeclared column {column}" for column in fields if column not in declared]
+    if problems:
+        raise SchemaMismatch(f"{name}: " + "; ".join(problems))
+    return StructType(columns)
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
                check: bool = True, whole: bool = False) -> DataFrame:
-    """A model table with its declared columns; with ``whole``, a stored column
-    that is not declared is a mismatch too, so that none gets lost."""
+    """A model table with its declared columns (see ``declared_columns``)."""
     declared = TABLES.get(name) or OPTIONAL_TABLES[name]
     if check:
-        stored = spark.read.format(fmt).load(path).schema
-        problems = []
-        fields = {f.name: f.dataType for f in stored.fields}
-        for field in declared.fields:
-            if field.name not in fields:
-                problems.append(f"missing column {field.name}")
-            elif not compatible(fields[field.name], field.dataType):
-                problems.append(f"{field.name}: stored {fields[field.name].simpleString()}"
-                                f", declared {field.dataType.simpleString()}")
-        if whole:
-            problems += [f"undeclared column {column}" for column in fields if column not in declared.fieldNames()]
-        if problems:
-            raise SchemaMismatch(f"{name}: " + "; ".join(problems))
+        declared = declared_columns(name, spark.read.format(fmt).load(path).schema, whole)
     return spark.read.schema(declared).format(fmt).load(path)
 
 
+def catalog_table(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """A model table of the catalog with its declared columns."""
+    df = spark.table(table)
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared_columns(name, df.schema).fields])
+
+
 def column_units_map(props: DataFrame) -> dict[tuple[str, str], str]:
     """(table, column) -> unit, taking the smallest setting when several exist."""
     rows = (props.where(F.col("setting").isNotNull())
@@ -129,12 +180,3 @@ def column_units_map(props: DataFrame) -> dict[tuple[str, str], str]:
             .agg(F.min("setting").alias("setting"))
             .collect())
     return {(r["tablename"], r["columnname"]): r["setting"] for r in rows}
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)

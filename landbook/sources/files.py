@@ -36,6 +36,12 @@ def list_dirs(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     return sorted(out)
 
 
+def names(spark: SparkSession, path: str) -> set[str]:
+    """Names of the files and folders directly under ``path``; none if it does not exist."""
+    fs, hpath = _fs(spark, path)
+    return {status.getPath().getName() for status in fs.listStatus(hpath)} if fs.exists(hpath) else set()
+
+
 def committed_attempt(spark: SparkSession, path: str) -> str | None:
     """The first ``attempt=`` folder under ``path`` that holds ``_SUCCESS``."""
     for attempt in list_dirs(spark, path, prefix="attempt="):

@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from landbook.sources.cadastre import Cadastre, _exists, column_units_map
-from landbook.sources.schemas import COLUMN_PROPS, COLUMN_PROPS_SCHEMA
+from landbook.sources import files
+from landbook.sources.cadastre import Cadastre, column_units_map
+from landbook.sources.schemas import CODE_LISTS, COLUMN_PROPS, COLUMN_PROPS_SCHEMA
 
 # Older tables that make up the tree, and the newer name each one stands in for.
 TREE_TABLES = {
@@ -94,15 +95,15 @@ def read(spark: SparkSession, folder: str, fmt: str = "parquet") -> Cadastre:
     """
     base = folder.rstrip("/")
     tables = {}
-    for name in OLDER_TABLES:
+    for name in [*OLDER_TABLES, *CODE_LISTS["extdireccion"].values()]:
         path = f"{base}/{name}.{fmt}"
-        if _exists(spark, path):
+        if files.exists(spark, path):
             tables[name] = spark.read.format(fmt).load(path)
     missing = [name for name in TREE_TABLES if name not in tables]
     if missing:
         raise FileNotFoundError(f"older-edition tables missing in {folder}: {missing}")
     units = {}
     props = f"{base}/{COLUMN_PROPS}.{fmt}"
-    if _exists(spark, props):
+    if files.exists(spark, props):
         units = column_units_map(spark.read.schema(COLUMN_PROPS_SCHEMA).format(fmt).load(props))
     return Cadastre(spark, tables, units)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -95,16 +96,61 @@ TABLES: dict[str, StructType] = {
         ("geometria", POINT), ("comienzo_vida_util_version", TS)),
 }
 
-# Boundary tables: not part of every export.  When their files are present the
-# physical report lists each plot's outer and inner boundaries and their points.
+# Tables that not every export has.  Boundary tables fill the physical report's
+# boundary lists, source tables its survey plans and the legal report's deeds,
+# and the contact table the contacts of parties.
 OPTIONAL_TABLES: dict[str, StructType] = {
     "lc_lindero": _schema(("t_id", L), ("longitud", MONEY)),
     "col_masccl": _schema(("t_id", L), ("ccl_mas", L), ("ue_mas_lc_terreno", L)),
     "col_menosccl": _schema(("t_id", L), ("ccl_menos", L), ("ue_menos_lc_terreno", L)),
     "col_puntoccl": _schema(("t_id", L), ("ccl", L), ("punto_lc_puntolindero", L)),
     "lc_puntolindero": _schema(("t_id", L), ("id_punto_lindero", S), ("geometria", POINT)),
+    "lc_fuenteadministrativa": _schema(
+        ("t_id", L), ("tipo", S), ("ente_emisor", S), ("estado_disponibilidad", S)),
+    "col_rrrfuente": _schema(
+        ("t_id", L), ("fuente_administrativa", L), ("rrr_lc_derecho", L), ("rrr_lc_restriccion", L)),
+    "lc_fuenteespacial": _schema(
+        ("t_id", L), ("tipo", S), ("estado_disponibilidad", S), ("tipo_principal", S),
+        ("fecha_documento_fuente", DateType())),
+    "col_uefuente": _schema(
+        ("t_id", L), ("fuente_espacial", L), ("ue_lc_terreno", L), ("ue_lc_construccion", L),
+        ("ue_lc_unidadconstruccion", L)),
+    "extarchivo": _schema(
+        ("t_id", L), ("datos", S), ("lc_fuenteadministrtiva_ext_archivo_id", L),
+        ("lc_fuenteespacial_ext_archivo_id", L)),
+    "lc_interesadocontacto": _schema(
+        ("t_id", L), ("lc_interesado", L), ("telefono1", S), ("telefono2", S),
+        ("domicilio_notificacion", S), ("correo_electronico", S)),
 }
 
+# Code list of each coded column.  An export holds the code text; a database
+# holds the id of an entry in the list, and then the list has to be there too.
+CODE_LISTS: dict[str, dict[str, str]] = {
+    "lc_predio": {"tipo": "lc_prediotipo", "condicion_predio": "lc_condicionprediotipo"},
+    "lc_unidadconstruccion": {
+        "tipo_construccion": "lc_construcciontipo", "tipo_unidad_construccion": "lc_unidadconstrucciontipo",
+        "tipo_planta": "lc_construccionplantatipo", "tipo_dominio": "lc_dominioconstrucciontipo",
+        "uso": "lc_usouconstipo"},
+    "extdireccion": {
+        "tipo_direccion": "extdireccion_tipo_direccion", "clase_via_principal": "extdireccion_clase_via_principal",
+        "sector_ciudad": "extdireccion_sector_ciudad", "sector_predio": "extdireccion_sector_predio"},
+    "lc_interesado": {
+        "tipo": "lc_interesadotipo", "tipo_documento": "lc_interesadodocumentotipo", "sexo": "lc_sexotipo"},
+    "lc_agrupacioninteresados": {"tipo": "col_grupointeresadotipo"},
+    "lc_derecho": {"tipo": "lc_derechotipo"},
+    "lc_restriccion": {"tipo": "lc_restricciontipo"},
+    "lc_puntolevantamiento": {"tipo_punto": "lc_puntotipo"},
+    "lc_fuenteadministrativa": {
+        "tipo": "lc_fuenteadministrativatipo", "estado_disponibilidad": "col_estadodisponibilidadtipo"},
+    "lc_fuenteespacial": {
+        "tipo": "col_fuenteespacialtipo", "estado_disponibilidad": "col_estadodisponibilidadtipo",
+        "tipo_principal": "ci_forma_presentacion_codigo"},
+}
+CODE_LIST_SCHEMA = _schema(("t_id", L), ("ilicode", S), ("dispname", S))
+OPTIONAL_TABLES |= {name: CODE_LIST_SCHEMA for lists in CODE_LISTS.values() for name in lists.values()}
+# Coded columns whose code text is kept beside the display name, since a rule tests it.
+KEPT_CODES: dict[str, dict[str, str]] = {"lc_interesado": {"tipo": "tipo_ilicode"}}
+
 # Optional column metadata: the measurement unit of a column, e.g. ('lc_terreno',
 # 'area_terreno', 'm2').  When absent, unit-labelled fields keep a bare label.
 COLUMN_PROPS = "t_ili2db_column_prop"
