@@ -42,8 +42,7 @@ def hexed(text: Column) -> Column:
 
 def toxicity_model(spark: SparkSession, folder: str, held_out: int = 2) -> toxicity.Model:
     """Trained on the labelled documents outside one of four folds."""
-    docs = table(spark, folder, "documents").where(fold(4) != held_out).select("doc_id", "text")
-    return toxicity.fit(docs.join(table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id"))
+    return toxicity.fit(table(spark, folder, "documents").where(fold(4) != held_out), table(spark, folder, "labels"))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

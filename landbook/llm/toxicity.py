@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landbook.llm.store import stored
+
 WORD = re.compile(r"[^\W_]+")
 #: Characters of a word that form n-grams; longer runs are cut into words of this length.
 WORD_CHARACTERS = 40
@@ -30,6 +32,7 @@ CACHE_ENTRIES = 1_000_000
 class Settings:
     """rows: toxic documents that are used for training at most, and a third of the clean ones.
 
+    epochs: passes over the texts; small samples get more, so that there are ``steps`` batches at least.
     least_texts: of these, the number in which an n-gram must occur to get a vector.
     """
 
@@ -40,6 +43,7 @@ class Settings:
     buckets: int = 1 << 17
     dimensions: int = 8
     epochs: int = 10
+    steps: int = 1000
     batch: int = 64
     rate: float = 0.2
     seed: int = 7
@@ -113,7 +117,8 @@ def train(texts: list[str], toxic: np.ndarray, prior: float, s: Settings = Setti
     outputs = rng.normal(0, 0.1, (s.dimensions, 2))
     bias = np.zeros(2)
     seen_vectors, seen_outputs, seen_bias = np.full(s.buckets, 1e-8), np.full((s.dimensions, 2), 1e-8), np.full(2, 1e-8)
-    for _ in range(s.epochs):
+    batches = max(1, -(-len(trained) // s.batch))
+    for _ in range(max(s.epochs, -(-s.steps // batches))):
         order = rng.permutation(trained)
         for at in range(0, len(order), s.batch):
             rows = [i for i in order[at : at + s.batch] if len(bags[i][0])]
@@ -181,22 +186,27 @@ def some_words(words: np.ndarray, share: np.ndarray, rng: np.random.Generator) -
     return words[kept], share[kept] / share[kept].sum()
 
 
-def fit(labelled: DataFrame, s: Settings = Settings(), text_col: str = "text",
-        label_col: str = "toxic") -> Model:
-    """Train on rows with a text and a label of 0 or 1: up to s.rows toxic and 3 * s.rows clean, spread by hash.
+def fit(docs: DataFrame, labels: DataFrame, s: Settings = Settings(), id_col: str = "doc_id",
+        text_col: str = "text", label_col: str = "toxic") -> Model:
+    """Train on documents with a label of 0 or 1: up to s.rows toxic and 3 * s.rows clean texts, spread by hash.
 
-    Without any such row every text gets the score of the bias, one half.
+    The sample is chosen by ids and hashes; only then are its texts read.
+    Equal texts count once, as toxic if any of them is; null texts and labels
+    are left out.  Without any labelled text every score is one half.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where(
-        "text is not null and toxic in (0, 1)")
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    texts = docs.where(F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"), F.col(text_col).cast("string").alias("text"))
+    rows = stored(texts.select("id", "hash").join(known, "id"), "toxicity-labels")
     total = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    sample = None
-    for label in total:
-        part = rows.where(F.col("toxic") == label).orderBy(F.xxhash64("text")).limit(s.rows if label else 3 * s.rows)
-        sample = part if sample is None else sample.unionByName(part)
-    if sample is None:
+    if not total:
         return Model(np.zeros(s.buckets), 0.0, s)
-    sample = sample.toPandas()
+    distinct = rows.groupBy("hash").agg(F.max("toxic").alias("toxic"), F.min("id").alias("id"))
+    chosen = distinct.where("toxic = 1").orderBy("hash").limit(s.rows).unionByName(
+        distinct.where("toxic = 0").orderBy("hash").limit(3 * s.rows))
+    # At most 4 * s.rows ids and hashes go to every executor.
+    sample = texts.join(F.broadcast(chosen), ["id", "hash"]).select("hash", "toxic", "text").toPandas()
+    sample = sample.drop_duplicates("hash").sort_values("hash")
     return train(sample["text"].tolist(), sample["toxic"].to_numpy("int64"), total.get(1, 0) / sum(total.values()), s)
 
 

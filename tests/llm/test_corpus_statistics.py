@@ -10,7 +10,7 @@ from itertools import permutations
 
 import pytest
 
-from landbook.llm import filter_audit, line_frequency, prefix_trie
+from landbook.llm import filter_audit, line_frequency, prefix_trie, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -134,3 +134,18 @@ def test_lines_of_a_host_are_removed_and_depleted_documents_rejected(spark):
     # The short documents have a menu of their own, which three of them share.
     strict = line_frequency.line_rules(docs, most_documents=2).collect()
     assert {r["doc_id"] for r in strict if not r["kept"]} == {50, 51, 52}
+
+
+def test_toxicity_is_learned_from_labels_by_id(spark):
+    """Made-up words stand for toxic ones; copies, null texts and missing labels do no harm."""
+    draw = random.Random(4)
+    words = [f"{a}{b}{c}" for a in "btk" for b in "aeiou" for c in ["ran", "lin", "mos"]]
+    text = lambda toxic: " ".join(draw.choices(words, k=30) + (["zugwort", "zugworte"] if toxic else []))
+    rows = [(i, text(i % 3 == 0), i % 3 == 0) for i in range(300)] + [(i, "copy of it", False) for i in range(300, 400)]
+    docs = spark.createDataFrame([(i, t, 1) for i, t, _ in rows] + [(900, None, 1), (901, "no label", 1)], "doc_id long, text string, toxic int")
+    labels = spark.createDataFrame([(i, int(bad)) for i, _, bad in rows] + [(900, 1), (902, 1)], "doc_id long, toxic int")
+    model = toxicity.fit(docs, labels)
+    new = spark.createDataFrame([(i, text(i < 5)) for i in range(10)] + [(10, None)], "doc_id long, text string")
+    scores = {r[0]: r[1] for r in new.select("doc_id", toxicity.score(new["text"], model)).collect()}
+    assert all((scores[i] > 0.5) == (i < 5) for i in range(10)) and 0 <= scores[10] <= 1
+    assert toxicity.fit(docs.limit(0), labels).logit("anything") == 0
