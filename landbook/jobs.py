@@ -54,6 +54,58 @@ def legal_report(spark: SparkSession, folder: str) -> DataFrame:
     return legal.legal_report(_cadastre(spark, folder))
 
 
+# -- reports for lookups ---------------------------------------------------------
+
+REPORTS = {
+    "basic": reports.basic_report,
+    "economic": reports.economic_report,
+    "legal": legal.legal_report,
+    "physical": reports.physical_report,
+    "record_card": reports.record_card_report,
+}
+
+
+def _lookups(spark: SparkSession, lookups: DataFrame | None, criteria: dict) -> DataFrame:
+    if (lookups is None) == (not criteria):
+        raise ValueError("give either a table of lookups or the criteria of one")
+    if lookups is not None:
+        return lookups
+    unknown = criteria.keys() - set(selection.LOOKUP_SCHEMA.names[1:])
+    if unknown:
+        raise ValueError(f"unknown criteria: {', '.join(sorted(unknown))}")
+    return selection.lookups_frame(spark, [(1, *[criteria.get(name) for name in selection.LOOKUP_SCHEMA.names[1:]])])
+
+
+def look_up(spark: SparkSession, folder: str, report: str, lookups: DataFrame | None = None, **criteria) -> DataFrame:
+    """(request_id, json): what a report says about the plots that each lookup finds.
+
+    ``report`` is a key of ``REPORTS``.  Either ``lookups`` has a row per
+    request, or the criteria of a single one are given: ``plot_id``, ``fmi``,
+    ``parcel_number`` or ``previous_parcel_number``.  The text is
+    ``{"lc_terreno": [...]}``, with an empty list if nothing is found.
+    """
+    wanted = _lookups(spark, lookups, criteria)
+    return exports.report_envelope(REPORTS[report](_cadastre(spark, folder), wanted), wanted)
+
+
+OLDER_REPORTS = {
+    "basic": older.basic_report,
+    "economic": older.economic_report,
+    "legal": lambda c, lookups, record_card, valuation: older.legal_report(c, lookups),
+    "physical": lambda c, lookups, record_card, valuation: older.physical_report(
+        c, lookups, valuation and c.has("avaluoconstruccion")),
+    "record_card": lambda c, lookups, record_card, valuation: older.record_card_report(c, lookups, record_card),
+}
+
+
+def older_look_up(spark: SparkSession, folder: str, report: str, lookups: DataFrame | None = None,
+                  **criteria) -> DataFrame:
+    """The same for an older-edition folder: a JSON array of plots, null if nothing is found."""
+    wanted = _lookups(spark, lookups, criteria)
+    c, card, valued = _older(spark, folder)
+    return exports.report_array(OLDER_REPORTS[report](c, wanted, card, valued), wanted)
+
+
 # -- older-edition reports over the whole cadastre -----------------------------
 # ``folder`` holds the older tables; a module whose tables are absent is off.
 

@@ -81,6 +81,13 @@ def empty_list(element_type: str | None = None, text: bool = False) -> Column:
     return F.array().cast(f"array<{element_type}>")
 
 
+def among(df: DataFrame, column: str, ids: DataFrame | None) -> DataFrame:
+    """Rows whose ``column`` is one of ``ids`` (one column); all rows without ``ids``."""
+    if ids is None:
+        return df
+    return df.join(ids.toDF(column), column, "left_semi")
+
+
 def left_join_spread(left: DataFrame, right: DataFrame, key: str, spread: str) -> DataFrame:
     """``left.join(right, key, "left")`` for a key that is often null.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from landbook.functions import json as J
 from landbook.functions.text import share_percent
-from landbook.operators import nesting, sources
+from landbook.operators import holders, nesting, sources
 from landbook.sources.cadastre import Cadastre
 
 # Kind of record -> (table, type label, registry-code column), in report order.
@@ -250,9 +250,9 @@ def source_texts(c: Cadastre, owners: DataFrame | None = None) -> DataFrame | No
 
 def record_nodes(c: Cadastre, parcels: DataFrame | None = None) -> DataFrame:
     """(parcel_id, kind, record_id, json) of the records of the parcels."""
-    r = records(c).where(F.col("parcel_id").isNotNull())
     if parcels is not None:
-        r = r.join(parcels.select("parcel_id"), "parcel_id", "left_semi")
+        c = holders.tenure_of(c, parcels, holders.OLDER)
+    r = records(c).where(F.col("parcel_id").isNotNull())
     # A group node exists exactly when the group exists, so the holder rule
     # (group if it exists, else party) is read off the joined nodes.
     groups = group_nodes(c).withColumnRenamed("json", "group_json")

@@ -9,11 +9,14 @@ of a million lookups costs a few shuffles, not a million queries.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from landbook.functions.text import registry_folio
+from landbook.session import kept
 from landbook.sources.cadastre import Cadastre
 
 LOOKUP_SCHEMA = StructType([
@@ -185,6 +188,32 @@ def selected_plots(c: Cadastre, lookups: DataFrame) -> DataFrame:
     return direct.unionByName(by_text).distinct()
 
 
+@dataclass(frozen=True)
+class Selection:
+    """What a table of lookups selects: (request_id, parcel_id) and (request_id, plot_id)."""
+
+    parcels: DataFrame
+    plots: DataFrame
+
+    @property
+    def parcel_ids(self) -> DataFrame:
+        return self.parcels.select("parcel_id").distinct()
+
+    @property
+    def plot_ids(self) -> DataFrame:
+        return self.plots.select("plot_id").distinct()
+
+
+def stored_selection(c: Cadastre, lookups: DataFrame) -> Selection:
+    """The selected parcels and plots, found once and stored for all parts of a report."""
+    missing = F.lit(None).cast("long")
+    pairs = kept(
+        selected_parcels(c, lookups).withColumn("plot_id", missing)
+        .unionByName(selected_plots(c, lookups).withColumn("parcel_id", missing)), "selection")
+    return Selection(pairs.where("parcel_id is not null").select("request_id", "parcel_id"),
+                     pairs.where("plot_id is not null").select("request_id", "plot_id"))
+
+
 def buildings_of_parcels(c: Cadastre, parcels: DataFrame | None = None) -> DataFrame:
     """Distinct building ids linked to the given parcels (default: all parcels).
 

@@ -166,14 +166,14 @@ def point_coordinates(c: Cadastre) -> DataFrame:
             .dropDuplicates(["point_id"]))
 
 
-def survey_point_lists(c: Cadastre, base_cell: float = BASE_CELL) -> DataFrame:
-    """(owner_id, nodes): survey point nodes per plot, by ascending id.
+def survey_point_lists(c: Cadastre, plots: DataFrame | None = None, base_cell: float = BASE_CELL) -> DataFrame:
+    """(owner_id, nodes): survey point nodes per plot, by ascending id, for some plots (ids) or all.
 
     Copies of a point (same id, same values) collapse with ``array_distinct``
     inside the same aggregation, so no separate de-duplication shuffle runs.
     """
     pairs = points_in_polygons(c["lc_puntolevantamiento"], "t_id", "geometria",
-                               c["lc_terreno"], "t_id", "geometria", base_cell)
+                               nesting.among(c["lc_terreno"], "t_id", plots), "t_id", "geometria", base_cell)
     nodes = pairs.select(F.col("poly_id").alias("owner_id"),
                          nesting.node("point_id", [("Coordenadas", point_text("point"))]).alias("n"))
     return (nodes.groupBy("owner_id")

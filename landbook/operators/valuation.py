@@ -111,31 +111,31 @@ def building_valuation(c: Cadastre, buildings: DataFrame | None = None) -> DataF
         F.col("t_id").alias("building_valuation_id"),
         F.col("numero_pisos").alias("valuation_floors"))
     return (b.join(link, b["t_id"] == link["__building"], "left").drop("__building")
-            .join(val, "building_valuation_id", "left"))
+            .transform(nesting.left_join_spread, val, "building_valuation_id", "t_id"))
 
 
 def _rating_text(columns) -> Column:
     return J.node_text(F.col("rating_id"), J.obj([(label, F.col(col)) for label, col in columns]))
 
 
-def unit_rating(c: Cadastre) -> DataFrame:
-    """(valuation_id, rating_kind, rating_id, rating) per valuation record.
+def unit_rating(c: Cadastre, valuations: DataFrame | None = None) -> DataFrame:
+    """(valuation_id, rating_kind, rating_id, rating) per valuation record, of some valuations (ids) or all.
 
     ``rating`` is the JSON node of the conventional rating when the valuation
     has one, else of the unconventional rating, else ``[]``.  Ratings are
     keyed by valuation; several ratings of one valuation give several rows.
     """
-    conv = c["calificacion_convencional"].where(F.col("unidadconstruccion").isNotNull()).select(
+    conv = nesting.among(c["calificacion_convencional"], "unidadconstruccion", valuations).where(F.col("unidadconstruccion").isNotNull()).select(
         F.col("unidadconstruccion").alias("valuation_id"), F.col("t_id").alias("rating_id"),
         *[col for _, col in CONVENTIONAL_RATING])
     conv = conv.select("valuation_id", F.col("rating_id").alias("conv_id"),
                        _rating_text(CONVENTIONAL_RATING).alias("conv"))
-    other = c["calificacion_no_convencional"].where(F.col("unidadconstruccion").isNotNull()).select(
+    other = nesting.among(c["calificacion_no_convencional"], "unidadconstruccion", valuations).where(F.col("unidadconstruccion").isNotNull()).select(
         F.col("unidadconstruccion").alias("valuation_id"), F.col("t_id").alias("rating_id"),
         *[col for _, col in UNCONVENTIONAL_RATING])
     other = other.select("valuation_id", F.col("rating_id").alias("other_id"),
                          _rating_text(UNCONVENTIONAL_RATING).alias("other"))
-    v = c["unidad_construccion"].select(F.col("t_id").alias("valuation_id"))
+    v = nesting.among(c["unidad_construccion"], "t_id", valuations).select(F.col("t_id").alias("valuation_id"))
     rated = v.join(conv, "valuation_id", "left").join(other, "valuation_id", "left")
     return rated.select(
         "valuation_id",
@@ -145,9 +145,12 @@ def unit_rating(c: Cadastre) -> DataFrame:
         F.coalesce(F.col("conv"), F.col("other"), F.lit("[]")).alias("rating"))
 
 
-def rated_units(c: Cadastre, units: DataFrame | None = None) -> DataFrame:
-    """Units with valuation fields and the ``rating`` JSON (``[]`` if none)."""
+def rated_units(c: Cadastre, units: DataFrame | None = None, selected: bool = False) -> DataFrame:
+    """Units with valuation fields and the ``rating`` JSON (``[]`` if none).
+
+    For ``selected`` units, not the whole table, only their ratings are built.
+    """
     valued = unit_valuation(c, units)
-    ratings = unit_rating(c).select("valuation_id", "rating")
+    ratings = unit_rating(c, valued.select("valuation_id") if selected else None).select("valuation_id", "rating")
     return (nesting.left_join_spread(valued, ratings, "valuation_id", "t_id")
             .withColumn("rating", F.coalesce(F.col("rating"), F.lit("[]"))))

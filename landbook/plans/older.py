@@ -31,7 +31,7 @@ from landbook.operators.record_cards import (
     market_lists,
     parcel_record_card,
 )
-from landbook.operators.selection import building_links, selected_parcels
+from landbook.operators.selection import Selection, building_links, stored_selection
 from landbook.operators.spatial import survey_points_in_buildings
 from landbook.operators.structures import postal_address_lists
 from landbook.operators.valuation import (
@@ -74,7 +74,7 @@ def _card_rows(on: bool):
     """Parcel rows joined to their record card when the module is on."""
     if not on:
         return {}
-    return {"parcel": lambda c: parcel_record_card(c, c["lc_predio"])}
+    return {"parcel": lambda c, parcels, selected: parcel_record_card(c, parcels)}
 
 
 # -- basic ----------------------------------------------------------------------
@@ -82,7 +82,7 @@ def _card_rows(on: bool):
 def basic_spec(record_card: bool = True, valuation: bool = True) -> TreeSpec:
     rows = dict(_card_rows(record_card))
     if valuation:
-        rows["unit"] = lambda c: unit_valuation(c, c["lc_unidadconstruccion"])
+        rows["unit"] = lambda c, units, selected: unit_valuation(c, units)
     return TreeSpec(
         plot=lambda c: [
             (c.label("Área de terreno", "terreno", "area_calculada"), col("area_calculada")),
@@ -159,9 +159,9 @@ GEOECONOMIC_ZONES = "zona_homogenea_geoeconomica"
 PHYSICAL_ZONES = "zona_homogenea_fisica"
 
 
-def _zone_lists(c: Cadastre, table: str, with_value: bool) -> DataFrame:
+def _zone_lists(c: Cadastre, table: str, with_value: bool, owners: DataFrame | None) -> DataFrame:
     """(owner_id, list) of zone nodes per plot, by zone id."""
-    plots = c["lc_terreno"].select("t_id", F.col("poligono_creado").alias("geometria"))
+    plots = nesting.among(c["lc_terreno"], "t_id", owners).select("t_id", F.col("poligono_creado").alias("geometria"))
     zones = c[table]
     if with_value:
         shares = overlay.geoeconomic_zone_overlay(plots, zones)
@@ -178,11 +178,11 @@ def economic_spec(c: Cadastre, record_card: bool = True, valuation: bool = True)
     rows = dict(_card_rows(record_card))
     plot_lists = {}
     if valuation:
-        rows["unit"] = lambda c: rated_units(c, c["lc_unidadconstruccion"])
+        rows["unit"] = rated_units
         if c.has(GEOECONOMIC_ZONES):
-            plot_lists[GEOECONOMIC_ZONES] = lambda c: _zone_lists(c, GEOECONOMIC_ZONES, True)
+            plot_lists[GEOECONOMIC_ZONES] = lambda c, owners: _zone_lists(c, GEOECONOMIC_ZONES, True, owners)
         if c.has(PHYSICAL_ZONES):
-            plot_lists[PHYSICAL_ZONES] = lambda c: _zone_lists(c, PHYSICAL_ZONES, False)
+            plot_lists[PHYSICAL_ZONES] = lambda c, owners: _zone_lists(c, PHYSICAL_ZONES, False, owners)
 
     def zone_attr(name):
         return J.Raw(J.render(col(name)) if name in plot_lists else F.lit("[]"))
@@ -248,11 +248,12 @@ def economic_report(c: Cadastre, lookups: DataFrame | None = None, record_card:
 
 # -- record card ------------------------------------------------------------------
 
-def _card_parcels(c: Cadastre) -> DataFrame:
+def _card_parcels(c: Cadastre, parcels: DataFrame, selected: bool) -> DataFrame:
     """Parcels with their record card and the card's two lists."""
-    p = parcel_record_card(c, c["lc_predio"])
+    p = parcel_record_card(c, parcels)
+    cards = p.select("card_id") if selected else None
     for build, name in ((household_lists, "nucleofamiliar"), (market_lists, "investigacionmercado")):
-        lists = build(c)
+        lists = build(c, cards)
         p = nesting.left_join_spread(p, lists, "card_id", "t_id").withColumn(
             name, F.coalesce(col(name), F.array().cast(lists.schema[name].dataType)))
     return p
@@ -293,20 +294,20 @@ SOURCE_NODE = ("struct<id:bigint,attributes:struct<`Tipo de fuente espacial`:str
 
 
 def _source_lists(level: str):
-    def build(c):
-        return sources.source_lists(c, sources.OLDER_SPATIAL, level, "col_fuenteespacial")
+    def build(c, owners):
+        return sources.source_lists(c, sources.OLDER_SPATIAL, level, "col_fuenteespacial", owners)
     return build
 
 
-def _building_points(c: Cadastre, lookups: DataFrame | None) -> DataFrame:
+def _building_points(c: Cadastre, selection: Selection | None) -> DataFrame:
     """(request_id, owner_id, puntolevantamiento): points on the request's
-    selected buildings, carried to plots; without lookups, on all buildings."""
+    selected buildings, carried to plots; without a selection, on all buildings."""
     pts = ("puntolevantamiento", "localizacion_original")
-    if lookups is None:
+    if selection is None:
         found = survey_points_in_buildings(c, None, pts, "poligono_creado")
         found = found.withColumn("request_id", col("plot_id"))
     else:
-        chosen = (selected_parcels(c, lookups)
+        chosen = (selection.parcels
                   .join(building_links(c).select("parcel_id", "building_id"), "parcel_id")
                   .select("request_id", "building_id").distinct())
         found = survey_points_in_buildings(c, chosen, pts, "poligono_creado")
@@ -315,10 +316,10 @@ def _building_points(c: Cadastre, lookups: DataFrame | None) -> DataFrame:
     return nesting.nest(nodes, ["request_id", "owner_id"], "n", "puntolevantamiento")
 
 
-def _plots_with_characteristics(c: Cadastre) -> DataFrame:
+def _plots_with_characteristics(c: Cadastre, plots: DataFrame, selected: bool) -> DataFrame:
     """Plot rows with the six land-characteristic lists, from one grouping."""
-    lists = characteristics.land_characteristics(c).withColumnRenamed("plot_id", "__plot")
-    plots = c["lc_terreno"]
+    ids = plots.select(col("t_id").alias("plot_id")) if selected else None
+    lists = characteristics.land_characteristics(c, ids).withColumnRenamed("plot_id", "__plot")
     joined = plots.join(lists, plots["t_id"] == lists["__plot"], "left").drop("__plot")
     for table in characteristics.CHARACTERISTICS:
         joined = joined.withColumn(table, F.coalesce(
@@ -338,16 +339,16 @@ def physical_spec(c: Cadastre, valuation: bool = True, require_building: bool =
     if has_lines:
         for side, tag in (("outer", "externos"), ("inner", "internos")):
             plot_lists[f"lindero {tag}"] = (
-                lambda c, s=side: boundaries.boundary_lists(c, s, boundaries.OLDER))
+                lambda c, plots, s=side: boundaries.boundary_lists(c, s, boundaries.OLDER, plots))
             plot_lists[f"puntolindero {tag}"] = (
-                lambda c, s=side: boundaries.boundary_point_lists(
-                    c, s, boundaries.OLDER, coordinates_label="coordenadas"))
+                lambda c, plots, s=side: boundaries.boundary_point_lists(
+                    c, s, boundaries.OLDER, coordinates_label="coordenadas", plots=plots))
     rows = {}
     if has_characteristics:
         rows["plot"] = _plots_with_characteristics
     if valuation:
-        rows["unit"] = lambda c: unit_valuation(c, c["lc_unidadconstruccion"])
-        rows["building"] = lambda c: building_valuation(c, c["lc_construccion"])
+        rows["unit"] = lambda c, units, selected: unit_valuation(c, units)
+        rows["building"] = lambda c, buildings, selected: building_valuation(c, buildings)
 
     def listed(lists, name: str, node_type: str) -> Column:
         return col(name) if name in lists else nesting.empty_list(node_type)
@@ -441,7 +442,8 @@ def legal_report(c: Cadastre, lookups: DataFrame | None = None) -> DataFrame:
     """Per parcel its rights, restrictions, responsibilities and mortgages,
     each with its sources and one holder: its group, else its party."""
     v = shared_view(c)
-    roots = plot_roots(v, lambda parcels: legal_parcel_nodes(v, parcels), lookups, text=True)
+    selection = None if lookups is None else stored_selection(v, lookups)
+    roots = plot_roots(v, lambda parcels: legal_parcel_nodes(v, parcels), selection, text=True)
     attrs = J.obj([
         (v.label("Área de terreno", "terreno", "area_calculada"), col("area_calculada")),
         ("predio", J.Raw(col("lc_predio"))),

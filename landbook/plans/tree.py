@@ -12,6 +12,10 @@ Everything below a parcel is independent of the request, so a batch of
 lookups shares it; only the parcel -> plot step carries ``request_id``.
 Without lookups every plot is its own request.
 
+The parcels and plots that lookups select are stored first.  Every level and
+every child list is then reduced to the rows of its owners before any node is
+built: a builder gets the ids of its owners, or ``None`` for all of them.
+
 A spec may give the rows of a level (for example units joined to their
 valuations, parcels joined to their record cards) and may build its nodes as
 JSON text instead of typed structs, for reports whose nodes have a value that
@@ -29,15 +33,17 @@ from pyspark.sql import functions as F
 from landbook.functions import json as J
 from landbook.operators import nesting
 from landbook.operators.selection import (
+    Selection,
     building_links,
     plot_parcel_links,
-    selected_parcels,
-    selected_plots,
+    stored_selection,
 )
 from landbook.operators.structures import addresses_by_owner
 from landbook.sources.cadastre import Cadastre
 
 Attrs = Callable[[Cadastre], list[tuple[str, Column]]]
+# (c, owner ids or None) -> (owner_id, <list>)
+Lists = Mapping[str, Callable[[Cadastre, DataFrame | None], DataFrame]]
 
 
 @dataclass
@@ -56,25 +62,27 @@ class TreeSpec:
     unit: Attrs | None = None
     addresses: bool = False
     require_building: bool = False
-    plot_lists: Mapping[str, Callable[[Cadastre], DataFrame]] = field(default_factory=dict)
-    building_lists: Mapping[str, Callable[[Cadastre], DataFrame]] = field(default_factory=dict)
-    unit_lists: Mapping[str, Callable[[Cadastre], DataFrame]] = field(default_factory=dict)
-    parcel_lists: Mapping[str, Callable[[Cadastre], DataFrame]] = field(default_factory=dict)
-    # Rows of a level ("plot", "parcel", "building", "unit") when they are not
-    # the bare table; they keep the table's key and parent columns.
-    rows: Mapping[str, Callable[[Cadastre], DataFrame]] = field(default_factory=dict)
+    plot_lists: Lists = field(default_factory=dict)
+    building_lists: Lists = field(default_factory=dict)
+    unit_lists: Lists = field(default_factory=dict)
+    parcel_lists: Lists = field(default_factory=dict)
+    # (c, rows, selected) -> the rows of a level ("plot", "parcel", "building",
+    # "unit") with more columns, e.g. joined to their valuation.  ``selected``
+    # tells that ``rows`` are not the whole table.
+    rows: Mapping[str, Callable[[Cadastre, DataFrame, bool], DataFrame]] = field(default_factory=dict)
     # (c, level, owners) -> (owner_id, extdireccion) address lists.
     address_lists: Callable[[Cadastre, str, DataFrame | None], DataFrame] | None = None
     # Nodes as JSON text; child-list attributes are then ``J.Raw`` values.
     text: bool = False
-    # Plot lists that depend on the request: (c, lookups or None) ->
-    # (request_id, owner_id, <list>); without lookups request_id is the plot id.
-    request_lists: Mapping[str, Callable[[Cadastre, DataFrame | None], DataFrame]] = field(
+    # Plot lists that depend on the request: (c, selection or None) ->
+    # (request_id, owner_id, <list>); without one request_id is the plot id.
+    request_lists: Mapping[str, Callable[[Cadastre, Selection | None], DataFrame]] = field(
         default_factory=dict)
 
-    def level_rows(self, c: Cadastre, level: str, table: str) -> DataFrame:
+    def level_rows(self, c: Cadastre, level: str, table: str, column: str, ids: DataFrame | None) -> DataFrame:
+        rows = nesting.among(c[table], column, ids)
         build = self.rows.get(level)
-        return build(c) if build is not None else c[table]
+        return build(c, rows, ids is not None) if build is not None else rows
 
     def address_nodes(self, c: Cadastre, level: str, owners: DataFrame | None) -> DataFrame:
         build = self.address_lists or addresses_by_owner
@@ -93,31 +101,28 @@ def _owners(df: DataFrame, col: str) -> DataFrame:
     return df.select(F.col(col).alias("owner_id"))
 
 
-def _attach_lists(df: DataFrame, c: Cadastre, lists, key: str) -> DataFrame:
+def _attach_lists(df: DataFrame, c: Cadastre, lists: Lists, key: str, owners: DataFrame | None) -> DataFrame:
     """Attach extra (owner_id, <list>) lists, e.g. survey points per plot.
 
     A builder returns the lists with the owner key first and the list second;
     the list column is renamed to the attribute name.
     """
     for name, build in lists.items():
-        built = build(c)
-        built = built.toDF("owner_id", name)
+        built = build(c, owners).toDF("owner_id", name)
         df = nesting.attach(df, built, key, name, child_keys="owner_id")
     return df
 
 
 def unit_level(c: Cadastre, spec: TreeSpec, buildings: DataFrame | None) -> DataFrame:
     """(building_id, lc_unidadconstruccion) lists of unit nodes."""
-    u = spec.level_rows(c, "unit", "lc_unidadconstruccion").where(
+    u = spec.level_rows(c, "unit", "lc_unidadconstruccion", "lc_construccion", buildings).where(
         F.col("lc_construccion").isNotNull())
-    if buildings is not None:
-        u = u.join(buildings.select(F.col("building_id").alias("lc_construccion")),
-                   "lc_construccion", "left_semi")
+    owners = _owners(nesting.among(c["lc_unidadconstruccion"], "lc_construccion", buildings), "t_id") \
+        if buildings is not None else None
     if spec.addresses:
-        owners = _owners(u, "t_id") if buildings is not None else None
         u = nesting.attach(u, spec.address_nodes(c, "unit", owners), "t_id", "extdireccion",
                            child_keys="owner_id")
-    u = _attach_lists(u, c, spec.unit_lists, "t_id")
+    u = _attach_lists(u, c, spec.unit_lists, "t_id", owners)
     nodes = _nodes(spec, u, F.col("lc_construccion"), "t_id", spec.unit(c))
     return nesting.nest(nodes.withColumnRenamed("parent_id", "building_id"), "building_id", "n",
                         "lc_unidadconstruccion", text=spec.text)
@@ -128,21 +133,17 @@ def building_level(c: Cadastre, spec: TreeSpec, parcels: DataFrame | None) -> Da
 
     A building appears under every parcel that links to it, once per link.
     """
-    bl = building_links(c)
-    b = spec.level_rows(c, "building", "lc_construccion")
-    selected = None
-    if parcels is not None:
-        bl = bl.join(parcels.select("parcel_id"), "parcel_id", "left_semi")
-        selected = bl.select("building_id").distinct()
-        b = b.join(selected.select(F.col("building_id").alias("t_id")), "t_id", "left_semi")
+    bl = nesting.among(building_links(c), "parcel_id", parcels)
+    selected = None if parcels is None else bl.select("building_id").distinct()
+    owners = None if parcels is None else _owners(selected, "building_id")
+    b = spec.level_rows(c, "building", "lc_construccion", "t_id", selected)
     if spec.unit is not None:
         b = nesting.attach(b, unit_level(c, spec, selected), "t_id", "lc_unidadconstruccion",
                            child_keys="building_id", text=spec.text)
     if spec.addresses:
-        owners = _owners(b, "t_id") if parcels is not None else None
         b = nesting.attach(b, spec.address_nodes(c, "building", owners), "t_id", "extdireccion",
                            child_keys="owner_id")
-    b = _attach_lists(b, c, spec.building_lists, "t_id")
+    b = _attach_lists(b, c, spec.building_lists, "t_id", owners)
     nodes = _nodes(spec, b, F.col("t_id"), "t_id", spec.building(c))
     per_parcel = (bl.join(nodes.withColumnRenamed("parent_id", "building_id"), "building_id")
                   .drop("building_id", "link_id"))
@@ -151,45 +152,42 @@ def building_level(c: Cadastre, spec: TreeSpec, parcels: DataFrame | None) -> Da
 
 def parcel_nodes(c: Cadastre, spec: TreeSpec, parcels: DataFrame | None) -> DataFrame:
     """(parcel_id, n): typed parcel nodes with their building lists."""
-    p = spec.level_rows(c, "parcel", "lc_predio")
-    if parcels is not None:
-        p = p.join(parcels.select(F.col("parcel_id").alias("t_id")), "t_id", "left_semi")
+    p = spec.level_rows(c, "parcel", "lc_predio", "t_id", parcels)
     if spec.building is not None:
         buildings = building_level(c, spec, parcels)
         if spec.require_building:
             p = p.join(buildings.select(F.col("parcel_id").alias("t_id")), "t_id", "left_semi")
         p = nesting.attach(p, buildings, "t_id", "lc_construccion", child_keys="parcel_id",
                            text=spec.text)
-    p = _attach_lists(p, c, spec.parcel_lists, "t_id")
+    p = _attach_lists(p, c, spec.parcel_lists, "t_id", None if parcels is None else _owners(parcels, "parcel_id"))
     return (_nodes(spec, p, F.col("t_id"), "t_id", spec.parcel(c))
             .withColumnRenamed("parent_id", "parcel_id"))
 
 
-def plot_roots(c: Cadastre, nodes_for: Callable[[DataFrame | None], DataFrame], lookups: DataFrame | None = None,
+def plot_roots(c: Cadastre, nodes_for: Callable[[DataFrame | None], DataFrame], selection: Selection | None = None,
                text: bool = False, plots: DataFrame | None = None) -> DataFrame:
     """Plot rows with their ``lc_predio`` list and a ``request_id``.
 
     ``nodes_for(parcels)`` returns ``(parcel_id, n)`` parcel nodes (with
     ``n_id`` too for text nodes) for a set of parcel ids, or for all parcels
-    when given ``None``.  Without lookups: one row per plot, ``request_id`` =
-    plot id, and every parcel with a plot-only link to it.  With lookups: one
+    when given ``None``.  Without a selection: one row per plot, ``request_id`` =
+    plot id, and every parcel with a plot-only link to it.  With one: one
     row per request and selected plot that exists; under it only the
     request's selected parcels that have a plot-only link to it.
     """
     plots = c["lc_terreno"] if plots is None else plots
     links = plot_parcel_links(c)
-    if lookups is None:
+    if selection is None:
         nodes = nodes_for(None)
         per_plot = links.join(nodes, "parcel_id").drop("parcel_id", "link_id")
         lists = nesting.nest(per_plot, "plot_id", "n", "lc_predio", text=text)
         roots = plots.withColumn("request_id", F.col("t_id"))
         return nesting.attach(roots, lists, "t_id", "lc_predio", child_keys="plot_id", text=text)
-    chosen = selected_parcels(c, lookups)
-    nodes = nodes_for(chosen.select("parcel_id").distinct())
-    per_plot = (links.join(chosen, "parcel_id").join(nodes, "parcel_id")
+    nodes = nodes_for(selection.parcel_ids)
+    per_plot = (links.join(selection.parcels, "parcel_id").join(nodes, "parcel_id")
                 .drop("parcel_id", "link_id"))
     lists = nesting.nest(per_plot, ["request_id", "plot_id"], "n", "lc_predio", text=text)
-    roots = (selected_plots(c, lookups)
+    roots = (selection.plots
              .join(plots, F.col("plot_id") == F.col("t_id"))
              .drop("plot_id"))
     return nesting.attach(roots, lists, ["request_id", "t_id"], "lc_predio",
@@ -198,15 +196,17 @@ def plot_roots(c: Cadastre, nodes_for: Callable[[DataFrame | None], DataFrame],
 
 def plot_tree(c: Cadastre, spec: TreeSpec, lookups: DataFrame | None = None) -> DataFrame:
     """(request_id, id, node) with one typed plot node per request and plot."""
-    roots = plot_roots(c, lambda parcels: parcel_nodes(c, spec, parcels), lookups,
-                       text=spec.text, plots=spec.level_rows(c, "plot", "lc_terreno"))
+    selection = None if lookups is None else stored_selection(c, lookups)
+    plot_ids = None if selection is None else selection.plot_ids
+    owners = None if selection is None else _owners(plot_ids, "plot_id")
+    roots = plot_roots(c, lambda parcels: parcel_nodes(c, spec, parcels), selection,
+                       text=spec.text, plots=spec.level_rows(c, "plot", "lc_terreno", "t_id", plot_ids))
     if spec.addresses:
-        owners = None if lookups is None else _owners(roots, "t_id").distinct()
         roots = nesting.attach(roots, spec.address_nodes(c, "plot", owners), "t_id",
                                "extdireccion", child_keys="owner_id")
-    roots = _attach_lists(roots, c, spec.plot_lists, "t_id")
+    roots = _attach_lists(roots, c, spec.plot_lists, "t_id", owners)
     for name, build in spec.request_lists.items():
-        built = build(c, lookups).toDF("request_id", "owner_id", name)
+        built = build(c, selection).toDF("request_id", "owner_id", name)
         roots = nesting.attach(roots, built, ["request_id", "t_id"], name,
                                child_keys=["request_id", "owner_id"])
     if spec.text:

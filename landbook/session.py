@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the report plans rely on: adaptive execution re-plans joins and
 # splits skewed partitions at run time, timestamps are read without zone.
@@ -57,6 +57,18 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/landbook-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh work folder and read back from there.
+
+    It is computed once however many parts of a plan read it, and its size is
+    known when they are planned.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                   app: str = "landbook") -> SparkSession:
     """A local session for tests and benchmarks, with the UI switched off."""
