@@ -177,11 +177,11 @@ def found(text: Column, benchmark: DataFrame, window: int = 10, item_col: str =
           text_col: str = "text") -> Column:
     """A struct for a text column: n_words, hits (runs of hit words, from 0) and items with a hit.
 
-    Null and empty texts have no words and no hits.  Items without an id or
-    without words take no part.
+    Null and empty texts have no words and no hits.  Items without words
+    take no part; those without an id hit words but are not listed.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).cast("string").alias("text")).where(
-        "item is not null and text is not null")
+        "text is not null")
     words = ((r["item"], words_of(r["text"])) for r in items.toLocalIterator())
     parts = [*map(benchmark.sparkSession.sparkContext.broadcast,
                   in_parts((i for i in words if i[1]), window, MOST_WORDS))]
@@ -204,7 +204,7 @@ def found(text: Column, benchmark: DataFrame, window: int = 10, item_col: str =
                     runs, numbers = automaton.scan(words)
                     sizes[k] = len(words)
                     hits[k] += runs
-                    ids[k].update(automaton.ids[n] for n in numbers)
+                    ids[k].update(automaton.ids[n] for n in numbers if automaton.ids[n] is not None)
             yield pd.DataFrame({"n_words": sizes,
                                 "hits": [[{"first": a, "last": b} for a, b in united(h)] for h in hits],
                                 "items": [*map(sorted, ids)]})
