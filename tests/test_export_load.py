@@ -55,6 +55,21 @@ def test_stopped_export_restarts_with_another_number_of_batches(spark, cadastre,
     assert len(ids) == len(set(ids)) == cadastre["lc_terreno"].count()
 
 
+def test_files_of_an_export_ascend_by_plot(cadastre, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "PLOTS_PER_FILE", 20)
+    exports.export_documents(cadastre, reports.record_card_report, str(tmp_path / "cards"), batches=3)
+    names = sorted((tmp_path / "cards").rglob("batch=*/attempt=*/part-*"))
+    ids = [dict(parse(line))["id"] for name in names for line in name.read_text(encoding="utf-8").splitlines()]
+    assert len(names) > 3
+    assert ids == sorted(r["t_id"] for r in cadastre["lc_terreno"].select("t_id").collect())
+
+
+def test_export_of_no_plots(spark, cadastre, tmp_path):
+    empty = cadastre.with_tables(lc_terreno=cadastre["lc_terreno"].limit(0))
+    assert exports.export_documents(empty, reports.record_card_report, str(tmp_path / "cards"), batches=2) == [0, 1]
+    assert exports.read_documents(spark, str(tmp_path / "cards")).count() == 0
+
+
 def test_load_counts_quarantine_and_rerun(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "odd")
     out = str(tmp_path / "load")
