@@ -1,9 +1,10 @@
 """Score texts with a hidden Markov language model trained on the corpus itself.
 
 Hidden states emit word classes (by word ending), a class emits its words by
-their corpus counts.  Baum-Welch counts of every partition are added up to
-train the states, round by round until the likelihood settles, and the scaled forward recursion gives the exact likelihood
-of a text.
+their corpus counts.  The states start from the corpus counts of neighbouring
+classes.  Then Baum-Welch counts of every partition are added up, round by round
+over all texts until the likelihood settles, and the scaled forward recursion
+gives the exact likelihood of a text.
 
 Documents are kept in blocks, each a row with a dictionary of its own.  Only
 the dictionaries are shuffled by word to count the corpus; every block then
@@ -28,9 +29,11 @@ from landbook.llm.store import stored
 CLASSES = 1024
 STATES = 8
 #: Bytes of text after which a block ends.
-BLOCK_BYTES = 16 << 20
-#: Tokens that a forward-backward pass holds at once; longer texts are cut for training only.
+BLOCK_BYTES = 8 << 20
+#: Tokens that a forward-backward pass holds at once; longer texts take several, which hand on their states.
 PASS_TOKENS = 400_000
+#: Rounds that fit the first states to the counts of neighbouring classes.
+PAIR_ROUNDS = 300
 #: Steps after which a forward-backward pass scales its probabilities.
 SCALED = 16
 #: Training ends when a round raises the log likelihood by no more than this share.
@@ -109,6 +112,25 @@ class States:
         move, emit = move.reshape(STATES, STATES), emit.reshape(CLASSES, STATES)
         return States(first / first.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))
 
+    @staticmethod
+    def from_pairs(pairs: np.ndarray) -> States:
+        """States that explain how often class a stands before class b in pairs[a, b], by expectation and maximisation.
+
+        An end is followed by the first word of a text.
+        """
+        # States that last, as topics and languages do, lead to a higher likelihood of whole texts.
+        start = States.random()
+        joint, emit = start.move / STATES, start.emit
+        for _ in range(PAIR_ROUNDS):
+            ratio = pairs / np.maximum(emit @ joint @ emit.T, 1e-300)
+            before, after = ratio @ emit, ratio.T @ emit
+            joint, uses = joint * (emit.T @ before), emit * (before @ joint.T + after @ joint)
+            joint, emit = joint / joint.sum(), uses / np.maximum(uses.sum(0), 1e-300)
+        move = joint * pairs.sum()
+        first = (emit[0] * joint.sum(1)) @ (joint / np.maximum(joint.sum(1, keepdims=True), 1e-300))
+        return States.from_counts(np.concatenate(
+            [first / first.sum() * pairs[0].sum(), move.ravel(), (emit * move.sum(0)).ravel()]))
+
     def forward(self, texts: list[np.ndarray]) -> np.ndarray:
         """Log likelihood of class sequences, longest first.
 
@@ -129,6 +151,32 @@ class States:
     def expected(self, texts: list[np.ndarray]) -> np.ndarray:
         """Baum-Welch counts of class sequences, longest first, as one flat array, and last their log likelihood.
 
+        A text longer than PASS_TOKENS comes alone.  Its parts share a token:
+        the chances of the states there are handed on from part to part, first
+        forwards, then backwards.
+        """
+        if len(texts[0]) <= PASS_TOKENS:
+            return self.counted(texts)[0]
+        parts = [texts[0][i : i + PASS_TOKENS + 1] for i in range(0, len(texts[0]) - 1, PASS_TOKENS)]
+        entered = [None]
+        state = self.first * self.emit[parts[0][0]]
+        for part in parts[:-1]:
+            for emit in self.emit[part[1:]]:
+                state = state @ self.move * emit
+                state /= state.sum()
+            entered.append(state)
+        total, onward = 0, None
+        for part, enter in zip(reversed(parts), reversed(entered)):
+            counts, onward = self.counted([part], enter, onward)
+            total = total + counts
+        return total
+
+    def counted(self, texts: list[np.ndarray], enter: np.ndarray | None = None,
+                onward: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Counts as in expected, and the relative chances of what follows the first token, by its state.
+
+        enter has the chances of the states at the first token if an earlier
+        part counted it, onward those of what follows the last one.
         Probabilities are relative to a class's mean over the states and
         scaled every SCALED steps, which keeps them in range.
         """
@@ -137,6 +185,10 @@ class States:
         emit = (self.emit / mean[:, None])[column]
         alphas, betas, scales = np.empty_like(emit), np.ones_like(emit), np.ones(len(column))
         np.multiply(emit[: active[0]], self.first, out=alphas[: active[0]])
+        if enter is not None:
+            alphas[0] = enter
+        if onward is not None:
+            betas[-1] = onward
         for t in range(1, len(starts)):
             start, n, before = starts[t], active[t], starts[t - 1]
             alpha = np.matmul(alphas[before : before + n], self.move, out=alphas[start : start + n])
@@ -147,26 +199,30 @@ class States:
         back = np.ascontiguousarray(self.move.T)
         for t in range(len(starts) - 1, 0, -1):
             start, n, before = starts[t], active[t], starts[t - 1]
-            onward = emit[start : start + n]
-            onward *= betas[start : start + n]
+            later = emit[start : start + n]
+            later *= betas[start : start + n]
             if t % SCALED == 0:
                 # The scale of a step's betas is the same in all that is divided below.
-                total = onward.sum(1)[:, None]
-                onward /= total
+                total = later.sum(1)[:, None]
+                later /= total
                 betas[start : start + n] /= total
-            np.matmul(onward, back, out=betas[before : before + n])
+            np.matmul(later, back, out=betas[before : before + n])
+        follows = betas[0] / betas[0].sum()
         betas *= alphas
         whole = betas.sum(1)
         betas /= whole[:, None]
         last = np.array([starts[len(text) - 1] + k for k, text in enumerate(texts)])
-        log = np.log(alphas[last].sum(1)).sum() + np.log(scales).sum() + np.log(mean)[column].sum()
+        fresh = slice(0 if enter is None else 1, None)
+        log = np.log(alphas[last].sum(1)).sum() + np.log(scales).sum() + np.log(mean)[column[fresh]].sum()
         # The row of the same text one step before.
         later = np.arange(active[0], len(column))
         earlier = alphas[later - np.repeat(active[:-1], active[1:])]
         earlier /= (whole * scales)[active[0] :, None]
         move = earlier.T @ emit[active[0] :] * self.move
-        uses = np.stack([np.bincount(column, of_state, CLASSES) for of_state in np.ascontiguousarray(betas.T)], 1)
-        return np.concatenate([betas[: active[0]].sum(0), move.ravel(), uses.ravel(), [log]])
+        uses = np.stack([np.bincount(column[fresh], of_state[fresh], CLASSES)
+                         for of_state in np.ascontiguousarray(betas.T)], 1)
+        first = betas[: active[0]].sum(0) if enter is None else np.zeros(STATES)
+        return np.concatenate([first, move.ravel(), uses.ravel(), [log]]), follows
 
 
 def by_step(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -180,19 +236,17 @@ def by_step(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return column, starts, active
 
 
-def in_passes(texts: list[np.ndarray], cut: bool) -> Iterator[list[int] | list[np.ndarray]]:
-    """Texts, or with cut their parts of at most PASS_TOKENS, longest first in groups of about that size."""
-    if cut:
-        texts = [t[i : i + PASS_TOKENS] for t in texts for i in range(0, len(t), PASS_TOKENS)]
+def in_passes(texts: list[np.ndarray]) -> Iterator[list[int]]:
+    """Positions of the texts, longest first, in groups of about PASS_TOKENS; a longer text is alone."""
     group, size = [], 0
     for k in sorted(range(len(texts)), key=lambda k: -len(texts[k])):
         if group and size + len(texts[k]) > PASS_TOKENS:
-            yield [texts[i] for i in group] if cut else group
+            yield group
             group, size = [], 0
         group.append(k)
         size += len(texts[k])
     if group:
-        yield [texts[i] for i in group] if cut else group
+        yield group
 
 
 def class_texts(tokens: pa.Scalar, sizes: pa.Scalar, classes: pa.Scalar) -> list[np.ndarray]:
@@ -200,27 +254,50 @@ def class_texts(tokens: pa.Scalar, sizes: pa.Scalar, classes: pa.Scalar) -> list
     return np.split(flat, np.cumsum(np.frombuffer(sizes.as_py(), "int32"))[:-1])
 
 
+def neighbouring(corpus: DataFrame) -> np.ndarray:
+    """How often each class stands before each other one in texts to learn from; ends stand before first words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES**2, "int64")
+        for batch in batches:
+            for tokens, sizes, classes, learn in zip(*batch.columns):
+                texts = [t for t, use in zip(class_texts(tokens, sizes, classes), learn.as_py()) if use]
+                if texts:
+                    # Every text ends with class 0, which thus stands before the next text.
+                    flat = np.concatenate([[0], *texts])
+                    total += np.bincount(flat[:-1] * CLASSES + flat[1:], minlength=len(total))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(total[found])], ["at", "n"])
+
+    rows = (corpus.select("tokens", "sizes", "classes", "learn").mapInArrow(count, "at int, n bigint")
+            .groupBy("at").agg(F.sum("n").alias("n")).toPandas())
+    pairs = np.zeros(CLASSES**2)
+    pairs[rows["at"].to_numpy("int64")] = rows["n"]
+    return pairs.reshape(CLASSES, CLASSES)
+
+
 def train(corpus: DataFrame, settled: float = SETTLED) -> States:
-    """Baum-Welch rounds over all texts to learn from, from random states until the likelihood settles."""
+    """Baum-Welch rounds over all texts to learn from, until the likelihood settles."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(STATES + STATES**2 + CLASSES * STATES + 1)
         for batch in batches:
             for tokens, sizes, classes, learn in zip(*batch.columns):
                 texts = [t for t, use in zip(class_texts(tokens, sizes, classes), learn.as_py()) if use]
-                for group in in_passes(texts, cut=True):
-                    total += shared.value.expected(group)
+                for group in in_passes(texts):
+                    total += shared.value.expected([texts[k] for k in group])
         yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], ["at", "n"])
 
-    states, before = States.random(), -np.inf
+    pairs = neighbouring(corpus)
+    if not pairs.any():  # nothing to learn from
+        return States.random()
+    states, before = States.from_pairs(pairs), -np.inf
     while True:
         shared = corpus.sparkSession.sparkContext.broadcast(states)
         rows = (corpus.select("tokens", "sizes", "classes", "learn").mapInArrow(counts, "at int, n double")
                 .groupBy("at").agg(F.sum("n").alias("n")).toPandas().sort_values("at"))
         shared.unpersist()
-        *total, log = rows["n"].to_numpy() if len(rows) else [0.0]
-        if not log:  # nothing to learn from
-            return states
+        *total, log = rows["n"].to_numpy()
         states = States.from_counts(np.array(total))
         if log - before <= settled * abs(log):
             return states
@@ -274,7 +351,7 @@ def score(docs: DataFrame, learn_from: str, id_col: str = "doc_id", text_col: st
                 starts = np.cumsum(size) - size
                 texts = class_texts(tokens, sizes, classes)
                 model = np.add.reduceat(in_class[flat], starts)
-                for some in in_passes(texts, cut=False):
+                for some in in_passes(texts):
                     model[some] += shared.value.forward([texts[i] for i in some]) / np.log(10)
                 yield pa.RecordBatch.from_arrays(
                     [ids.values, pa.array([not x for x in learn.as_py()]), pa.array(size, pa.int64()),
@@ -284,7 +361,8 @@ def score(docs: DataFrame, learn_from: str, id_col: str = "doc_id", text_col: st
                     [id_col, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     shared = docs.sparkSession.sparkContext.broadcast(states)
-    known = counted.groupBy("block").agg(F.collect_list(F.struct("word", "n")).alias("known"))
+    # Hashing the smaller side spares a sort of rows that each hold a whole block.
+    known = counted.groupBy("block").agg(F.collect_list(F.struct("word", "n")).alias("known")).hint("shuffle_hash")
     return corpus.select("block", "ids", "learn", "sizes", "tokens", "words", "classes").join(known, "block").drop(
         "block").mapInArrow(scores, f"`{id_col}` {kind}, held_out boolean, n_tokens bigint, n_known bigint, "
                                     "train_tokens bigint, base_score double, score double")
