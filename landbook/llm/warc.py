@@ -1,8 +1,8 @@
 """Write pages as web archives (WARC 1.1) that hold each large payload once.
 
-Payload digests are shuffled without the payloads; of the records that share a
-digest, the one with the largest id is the response and the others become
-revisit records that refer to it.  Archives are written and read by Spark's
+Digests are grouped without the payloads to find those that several records
+share.  Of these records, the one with the largest id is the response; the
+others become revisit records that refer to it.  Archives are written and read by Spark's
 own text and binary sources, so they can lie in any store that Spark reaches.
 """
 
@@ -75,7 +75,8 @@ def record_text() -> Column:
         line("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
         F.when(F.col("id").isNull(), F.lit("")).otherwise(line("WARC-Record-ID", urn(F.col("id")))),
         F.when(F.col("url").isNull(), F.lit("")).otherwise(line("WARC-Target-URI", address)),
-        line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Date", F.date_format(
+            F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.when(revisit, F.concat(
             line("WARC-Refers-To", urn(F.col("refers_to"))),
